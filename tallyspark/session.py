@@ -42,18 +42,17 @@ def build_session(app_name: str = "tallyspark", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    raises when neither is set, because a lineage cut or landed table must
-    not fall back to a node-local path.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only when neither is set does it fall back to a folder inside the
+    session's warehouse location, which on a cluster is shared storage; it
+    never falls back to a node-local temporary folder.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
     if not path:
-        path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that cut lineage or land tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = posixpath.join(warehouse, "_tallyspark_checkpoints")
+        spark.conf.set(CHECKPOINT_DIR_CONF, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path

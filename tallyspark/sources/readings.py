@@ -26,7 +26,7 @@ def parse_readings(lines: DataFrame) -> DataFrame:
         "value",
         field(parts, 0).alias("station"),
         F.when(day_text.rlike(r"^[0-9]{8}$"),
-               F.try_to_date(day_text, F.lit("yyyyMMdd"))).alias("day"),
+               F.try_to_date(day_text, "yyyyMMdd")).alias("day"),
         field(parts, 2).alias("kind"),
         parse_number(field(parts, 3)).alias("tenths"),
         F.size(parts).alias("n_fields"))
