@@ -234,8 +234,7 @@ def hero_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     tri = g.triangles(pairs)
     per_hero = (tri.select(F.explode(F.array("x", "y", "z")).alias("hero_id"))
                 .groupBy("hero_id").agg(F.count(F.lit(1)).alias("triangles")))
-    neighbours = (pairs.select(F.col("a").alias("hero_id"))
-                  .unionByName(pairs.select(F.col("b").alias("hero_id")))
+    neighbours = (pairs.select(F.explode(F.array("a", "b")).alias("hero_id"))
                   .groupBy("hero_id").agg(F.count(F.lit(1)).alias("neighbors")))
     return (neighbours.join(per_hero, "hero_id", "left")
             .select("hero_id", "neighbors",

@@ -54,10 +54,10 @@ def edges_of(graph: DataFrame) -> DataFrame:
 
 
 def graph_heroes(graph: DataFrame) -> DataFrame:
-    """Every hero heading a line or listed as a neighbour, once."""
-    heads = graph.select(F.col("hero_id"))
-    listed = edges_of(graph).select(F.col("dst").alias("hero_id"))
-    return heads.union(listed).distinct()
+    """Every hero heading a line or listed as a neighbour, once (one pass
+    over the lines)."""
+    ids = F.concat(F.array(F.col("hero_id")), F.col("neighbors"))
+    return graph.select(F.explode(ids).alias("hero_id")).distinct()
 
 
 def parse_name_lines(lines: DataFrame) -> DataFrame:
