@@ -15,6 +15,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallyspark.functions.time import utc_date
 from tallyspark.session import checkpoint_dir, output_dir
@@ -159,7 +160,7 @@ def start_dedupe_ratings(spark: SparkSession, source: tuple[str, str], sink: str
                 seen = (spark.read.schema(EVENT_SCHEMA).parquet(sink)
                         .filter(F.col("year_month").isin(months)).select(*EVENT_KEY))
                 new = firsts.join(seen, EVENT_KEY, "left_anti")
-            except Exception:
+            except AnalysisException:  # no sink folder before the first batch
                 new = firsts
             (new.select("line_no", *EVENT_KEY, "year_month")
              .write.mode("append").partitionBy("year_month").parquet(sink))
