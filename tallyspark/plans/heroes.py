@@ -377,3 +377,36 @@ SELECT coalesce(h.hero_id, n.hero_id) AS hero_id, h.hero_id IS NOT NULL AS in_gr
        n.name IS NOT NULL AS has_name, n.name, coalesce(d.degree, 0) AS degree
 FROM heroes h FULL OUTER JOIN names n ON h.hero_id = n.hero_id
 LEFT JOIN d ON d.hero_id = coalesce(h.hero_id, n.hero_id)"""
+
+
+def hero_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hero ids whose kept name lines disagree: the winning (first) name,
+    how many kept lines and distinct names the id has, and the first later
+    name that differs from the winner."""
+    kept = (src.parse_name_lines(read_table(spark, data_dir, "hero_name_lines"))
+            .filter(F.col("reason").isNull()).select("hero_id", "line_no", "name"))
+    per_id = kept.groupBy("hero_id").agg(
+        F.min_by("name", "line_no").alias("name"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("name").alias("n_names"))
+    conflicted = per_id.filter(F.col("n_names") > 1)
+    later = (kept.join(conflicted.select("hero_id", F.col("name").alias("winner")), "hero_id")
+             .filter(F.col("name") != F.col("winner"))
+             .groupBy("hero_id").agg(F.min_by("name", "line_no").alias("later_name")))
+    return conflicted.join(later, "hero_id").select("hero_id", "name", "n_lines", "n_names",
+                                                    "later_name")
+
+
+HERO_NAME_CONFLICTS_SQL = r"""
+WITH named AS (
+  SELECT line_no, CAST(regexp_extract(value, '^(-?[0-9]+)\s+"(.*)"$', 1) AS BIGINT) AS hero_id,
+         rtrim(regexp_extract(value, '^(-?[0-9]+)\s+"(.*)"$', 2)) AS name
+  FROM hero_name_lines WHERE regexp_full_match(value, '(-?[0-9]+)\s+"(.*)"')),
+kept AS (SELECT * FROM named WHERE name <> ''),
+per_id AS (SELECT hero_id, arg_min(name, line_no) AS name, count(*) AS n_lines,
+                  count(DISTINCT name) AS n_names FROM kept GROUP BY hero_id)
+SELECT p.hero_id, p.name, p.n_lines, p.n_names,
+       (SELECT arg_min(k.name, k.line_no) FROM kept k
+        WHERE k.hero_id = p.hero_id AND k.name <> p.name) AS later_name
+FROM per_id p WHERE n_names > 1
+"""

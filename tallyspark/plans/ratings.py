@@ -486,3 +486,29 @@ MOVIE_RATING_STATS_SQL = _with_catalogue(MOVIE_RATING_STATS_SQL)
 RATINGS_INTEGRITY_REPORT_SQL = _with_catalogue(RATINGS_INTEGRITY_REPORT_SQL)
 GENRE_POPULARITY_SQL = _with_catalogue(GENRE_POPULARITY_SQL)
 TOP_MOVIES_BY_MEAN_SQL = _with_catalogue(TOP_MOVIES_BY_MEAN_SQL)
+
+
+def movie_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that appear together on rated movies: per unordered genre
+    pair, the rated movies carrying both and their valid rating lines.
+    A movie has at most 19 genres, so it adds at most 171 pairs."""
+    per_movie = count_by(valid_ratings(spark, data_dir), "movie_id")
+    genres = catalogue.movie_genres(read_table(spark, data_dir, "movie_lines"))
+    rated = genres.join(per_movie, "movie_id")
+    pairs = (rated.alias("g1").join(rated.alias("g2"), "movie_id")
+             .filter(F.col("g1.genre") < F.col("g2.genre"))
+             .select(F.col("g1.genre").alias("genre_a"), F.col("g2.genre").alias("genre_b"),
+                     F.col("g1.n").alias("n")))
+    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movies"),
+                                                  F.sum("n").alias("n"))
+
+
+MOVIE_GENRE_PAIRS_SQL = _with_catalogue(f"""
+WITH {VALID_RATINGS_CTE},
+genres AS ({{genres}}),
+per_movie AS (SELECT movie_id, count(*) AS n FROM valid GROUP BY movie_id),
+rated AS (SELECT g.movie_id, g.genre, p.n FROM genres g JOIN per_movie p USING (movie_id))
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS movies, CAST(sum(a.n) AS BIGINT) AS n
+FROM rated a JOIN rated b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY 1, 2
+""")

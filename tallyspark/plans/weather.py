@@ -131,3 +131,47 @@ d AS (SELECT station, day, max(tenths) AS t FROM readings WHERE kind = 'PRCP'
 SELECT station, CAST(year(day) AS INTEGER) AS year, sum(t) / 10 AS total_mm,
        count(*) FILTER (WHERE t > 0) AS wet_days, count(*) AS days
 FROM d GROUP BY station, year(day)"""
+
+
+def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station (first field of the raw line): lines, usable readings,
+    unusable lines by reason, and lines that repeat an earlier line
+    exactly."""
+    parsed = src.parse_readings(read_table(spark, data_dir, "weather_lines")).withColumn(
+        "station_field", F.split(F.col("value"), ",", -1).getItem(0))
+    per_station = parsed.groupBy(F.col("station_field").alias("station")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("good"),
+        F.count_if(F.col("reason") == "fewer_than_four_fields").alias("short_lines"),
+        F.count_if(F.col("reason") == "bad_day").alias("bad_day"),
+        F.count_if(F.col("reason") == "bad_value").alias("bad_value"),
+        F.count_if(F.col("reason") == "missing_value").alias("missing_value"))
+    repeats = (parsed.groupBy("station_field", "value").agg(F.count(F.lit(1)).alias("c"))
+               .groupBy(F.col("station_field").alias("station"))
+               .agg(F.sum(F.col("c") - 1).alias("repeated_lines")))
+    return per_station.join(repeats, "station").select(
+        "station", "lines", "good", "short_lines", "bad_day", "bad_value", "missing_value",
+        F.col("repeated_lines").cast("bigint"))
+
+
+STATION_DATA_QUALITY_SQL = r"""
+WITH p AS (
+  SELECT value, string_split(value, ',') AS f FROM weather_lines),
+c AS (
+  SELECT value, f[1] AS station,
+         CASE WHEN len(f) < 4 THEN 'short'
+              WHEN NOT regexp_full_match(f[2], '[0-9]{8}') OR try_strptime(f[2], '%Y%m%d') IS NULL
+                THEN 'day'
+              WHEN NOT regexp_full_match(f[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'value'
+              WHEN TRY_CAST(f[4] AS DOUBLE) = -9999 THEN 'missing' END AS reason
+  FROM p),
+r AS (SELECT station, sum(c - 1) AS repeated FROM
+        (SELECT station, value, count(*) AS c FROM c GROUP BY 1, 2) GROUP BY 1)
+SELECT c.station, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS good,
+       count(*) FILTER (WHERE reason = 'short') AS short_lines,
+       count(*) FILTER (WHERE reason = 'day') AS bad_day,
+       count(*) FILTER (WHERE reason = 'value') AS bad_value,
+       count(*) FILTER (WHERE reason = 'missing') AS missing_value,
+       CAST(max(r.repeated) AS BIGINT) AS repeated_lines
+FROM c JOIN r USING (station) GROUP BY c.station
+"""
