@@ -1,0 +1,90 @@
+"""Landed tables that are replaced without deleting anything.
+
+Every write goes to a new run folder under the table's root and becomes
+visible only when a record is appended to the root's commit log (each
+record written by its own atomic job).  Readers take the latest committed
+run, or, for a table partitioned by one column, the latest committed run
+of each partition value, so a rerun over some months replaces those months
+and leaves the others.  A crashed write leaves an uncommitted folder that
+no reader sees; nothing is ever removed by the library.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import time
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+LOG_SCHEMA = "run string, committed_ms bigint, partitions array<string>"
+
+
+class LandedTable:
+    """A table folder made of run folders and a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.log = posixpath.join(root, "_commits")
+
+    def _commits(self) -> list:
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log).collect()
+        except AnalysisException:
+            return []
+        return sorted(rows, key=lambda r: (r["committed_ms"], r["run"]))
+
+    def write(self, df: DataFrame, partition_by: str | list[str] | None = None,
+              fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+        """Write ``df`` as a new run and commit it; returns the run folder.
+
+        With a single partition column, the partition values written are
+        recorded so readers can combine runs per partition.
+        """
+        run = f"run-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        path = posixpath.join(self.root, run)
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+        if cols:
+            writer = writer.partitionBy(*cols)
+        writer.save(path)
+        parts = None
+        if len(cols) == 1 and fmt == "parquet":
+            parts = [str(r[0]) for r in
+                     self.spark.read.parquet(path).select(cols[0]).distinct().collect()]
+        record = self.spark.createDataFrame(
+            [(run, int(time.time() * 1000), parts)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.log)
+        return path
+
+    def latest_run(self) -> str | None:
+        """Folder of the latest committed run, or None."""
+        commits = self._commits()
+        return posixpath.join(self.root, commits[-1]["run"]) if commits else None
+
+    def read(self, schema: str, partition_column: str | None = None) -> DataFrame:
+        """The current table.  With ``partition_column``, each partition
+        value comes from the latest run that wrote it."""
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], schema)
+        if partition_column is None:
+            return self.spark.read.schema(schema).parquet(
+                posixpath.join(self.root, commits[-1]["run"]))
+        latest: dict[str, str] = {}
+        for row in commits:
+            for value in row["partitions"] or []:
+                latest[value] = row["run"]
+        data_schema = ", ".join(f for f in schema.split(", ")
+                                if not f.startswith(partition_column + " "))
+        parts = [self.spark.read.schema(data_schema)
+                 .parquet(posixpath.join(self.root, run, f"{partition_column}={value}"))
+                 .withColumn(partition_column, F.lit(value))
+                 for value, run in sorted(latest.items())]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return reduce(DataFrame.unionByName, parts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import graph as g
 from tallyspark.operators.lookup import attach_to_bounded
 from tallyspark.operators.ranking import top_k
+from tallyspark.landed import LandedTable
 from tallyspark.session import output_dir
 from tallyspark.sources import heroes as src
 from tallyspark.sources.tables import read_table
@@ -46,17 +47,17 @@ def ingest_hero_graph(spark: SparkSession, data_dir: str,
     out_dir = out_dir or output_dir(spark, "hero_graph")
     lines = read_table(spark, data_dir, "hero_graph_lines")
     parsed = src.parse_graph_lines(lines).persist()
+    graph = LandedTable(spark, f"{out_dir}/lines")
     try:
-        kept = parsed.filter(F.col("reason").isNull()).select("line_no", "hero_id", "neighbors")
-        kept.write.mode("overwrite").parquet(f"{out_dir}/lines")
-        (parsed.filter(F.col("reason").isNotNull())
-         .select("line_no", F.col("value").alias("raw"), "reason")
-         .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+        graph.write(parsed.filter(F.col("reason").isNull())
+                    .select("line_no", "hero_id", "neighbors"))
+        LandedTable(spark, f"{out_dir}/quarantine").write(
+            parsed.filter(F.col("reason").isNotNull())
+            .select("line_no", F.col("value").alias("raw"), "reason"))
     finally:
         parsed.unpersist()
-    landed = spark.read.schema("line_no bigint, hero_id bigint, neighbors array<bigint>") \
-        .parquet(f"{out_dir}/lines")
-    src.edges_of(landed).write.mode("overwrite").parquet(f"{out_dir}/edges")
+    landed = graph.read("line_no bigint, hero_id bigint, neighbors array<bigint>")
+    LandedTable(spark, f"{out_dir}/edges").write(src.edges_of(landed))
     return landed
 
 
@@ -192,9 +193,9 @@ def undirected_hero_edges(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the distinct unordered co-appearance pairs (self-loops dropped)
     for reuse and return the written table."""
-    out_dir = out_dir or output_dir(spark, "undirected_hero_edges")
-    undirected_edges_of(spark, data_dir).write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema("hero_a bigint, hero_b bigint, mentions bigint").parquet(out_dir)
+    table = LandedTable(spark, out_dir or output_dir(spark, "undirected_hero_edges"))
+    table.write(undirected_edges_of(spark, data_dir))
+    return table.read("hero_a bigint, hero_b bigint, mentions bigint")
 
 
 def reciprocal_hero_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.landed import LandedTable
+
 
 def land(spark: SparkSession, good: DataFrame, bad: DataFrame, out_dir: str,
          schema: str) -> DataFrame:
-    """Write good rows to ``out_dir/good`` and bad lines to
-    ``out_dir/quarantine`` (replacing earlier runs); return the landed good
-    rows read back with ``schema``."""
-    good.write.mode("overwrite").parquet(f"{out_dir}/good")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.schema(schema).parquet(f"{out_dir}/good")
+    """Land good rows under ``out_dir/good`` and bad lines under
+    ``out_dir/quarantine`` as new committed runs (earlier runs are kept,
+    not deleted); return the landed good rows read back with ``schema``."""
+    good_table = LandedTable(spark, f"{out_dir}/good")
+    good_table.write(good)
+    LandedTable(spark, f"{out_dir}/quarantine").write(bad)
+    return good_table.read(schema)

@@ -18,8 +18,9 @@ def start_purchase_totals(spark: SparkSession, source: tuple[str, str], sink: st
     add the batch's per-customer sums into the totals table.
 
     The totals table is versioned by batch id, so a replayed batch is
-    skipped instead of counted twice; quarantined lines of a batch go to
-    their own folder, replaced on replay.
+    skipped instead of counted twice.  Quarantined lines of a batch go to a
+    fresh folder recorded with the batch's commit, so only committed
+    attempts are ever read (see :func:`quarantined_purchase_lines`).
     """
     lines = file_stream(spark, source, "value string", max_files_per_trigger)
     parsed = parse_purchases(lines)
@@ -31,9 +32,10 @@ def start_purchase_totals(spark: SparkSession, source: tuple[str, str], sink: st
             return
         batch = batch.persist()
         try:
+            bad_folder = table.new_folder("quarantine")
             (batch.filter(F.col("reason").isNotNull())
              .select(F.col("value").alias("raw"), "reason")
-             .write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}"))
+             .write.mode("errorifexists").parquet(bad_folder))
             sums = (batch.filter(F.col("reason").isNull()).groupBy("customer_id")
                     .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")))
             merged = (table.read_or_empty().unionByName(sums.select(
@@ -41,7 +43,7 @@ def start_purchase_totals(spark: SparkSession, source: tuple[str, str], sink: st
                 .groupBy("customer_id")
                 .agg(F.sum("total").cast("decimal(18,2)").alias("total"),
                      F.sum("n").cast("bigint").alias("n")))
-            table.commit(merged, batch_id)
+            table.commit(merged, batch_id, extra=bad_folder)
         finally:
             batch.unpersist()
 
@@ -50,6 +52,14 @@ def start_purchase_totals(spark: SparkSession, source: tuple[str, str], sink: st
     return writer.start()
 
 
+def quarantined_purchase_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """Bad purchase lines of every committed batch of the totals stream."""
+    folders = VersionedTable(spark, f"{sink}/totals", TOTALS_SCHEMA).committed_extras()
+    if not folders:
+        return spark.createDataFrame([], "raw string, reason string")
+    return spark.read.schema("raw string, reason string").parquet(*folders)
+
+
 def stream_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running exact total and line count per customer, kept by a stream."""
     source = table_source(data_dir, "purchase_lines")

@@ -1,0 +1,29 @@
+"""Landed tables: runs are added, never deleted, and a partitioned table
+takes each partition from the latest run that wrote it."""
+
+from __future__ import annotations
+
+import os
+
+from tallyspark.landed import LandedTable
+from tallyspark.plans import ratings
+from tests.helpers import assert_same_rows, duck_rows
+
+
+def test_partitions_come_from_their_latest_run(spark, tmp_path):
+    table = LandedTable(spark, str(tmp_path / "t"))
+    schema = "k bigint, v string, p string"
+    table.write(spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], schema), partition_by="p")
+    table.write(spark.createDataFrame([(3, "c", "y")], schema), partition_by="p")
+    got = sorted(tuple(r) for r in table.read(schema, partition_column="p").collect())
+    assert got == [(1, "a", "x"), (3, "c", "y")]
+    assert len([d for d in os.listdir(tmp_path / "t") if d.startswith("run-")]) == 2
+
+
+def test_rerunning_ingest_leaves_the_table_unchanged(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    out = str(tmp_path / "ratings")
+    first = ratings.ingest_ratings(spark, data_dir, out_dir=out)
+    expected = duck_rows(ratings.INGEST_RATINGS_SQL, data_dir)
+    assert_same_rows(first, expected)
+    assert_same_rows(ratings.ingest_ratings(spark, data_dir, out_dir=out), expected)
