@@ -231,7 +231,7 @@ def hero_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
 
 def hero_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles through each hero and its distinct undirected neighbours."""
-    pairs = g.undirected_pairs(edges_of(spark, data_dir)).select("a", "b").persist()
+    pairs = g.undirected_pairs(edges_of(spark, data_dir)).select("a", "b").checkpoint()
     tri = g.triangles(pairs)
     per_hero = (tri.select(F.explode(F.array("x", "y", "z")).alias("hero_id"))
                 .groupBy("hero_id").agg(F.count(F.lit(1)).alias("triangles")))
@@ -263,7 +263,7 @@ def hero_two_hop_reach_approx(spark: SparkSession, data_dir: str,
     reciprocal edge) is subtracted exactly.
     """
     graph = graph_of(spark, data_dir)
-    edges = src.edges_of(graph).distinct().persist()
+    edges = src.edges_of(graph).distinct().checkpoint()
     first = edges.groupBy("src").agg(F.hll_sketch_agg("dst", lg_config_k).alias("sk"))
     via = (edges.join(first.withColumnRenamed("src", "dst"), "dst")
            .select("src", "sk"))

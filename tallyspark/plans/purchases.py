@@ -53,7 +53,7 @@ def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     counts and sums over those values in descending order come from an
     ordered scan (no single-task window), then join back by value.
     """
-    totals = totals_of(purchases_of(spark, data_dir)).persist()
+    totals = totals_of(purchases_of(spark, data_dir)).checkpoint()
     cents = (F.col("total") * 100).cast("bigint")
     by_value = (totals.groupBy("total")
                 .agg(F.count(F.lit(1)).alias("c"), F.sum(cents).alias("s"))

@@ -81,7 +81,7 @@ def distinct_words_approx(spark: SparkSession, data_dir: str, section_lines: int
     words = book_words(spark, data_dir).withColumn(
         "section", F.floor(F.col("line_no") / section_lines).cast("bigint"))
     sketches = (words.groupBy("section")
-                .agg(F.hll_sketch_agg("word", lg_config_k).alias("sk"))).persist()
+                .agg(F.hll_sketch_agg("word", lg_config_k).alias("sk"))).checkpoint()
     per_section = sketches.select("section", F.hll_sketch_estimate("sk").alias("distinct_est"))
     whole = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("distinct_est")) \
         .select(F.lit(None).cast("bigint").alias("section"), "distinct_est")
