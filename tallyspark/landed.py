@@ -79,12 +79,13 @@ class LandedTable:
         for row in commits:
             for value in row["partitions"] or []:
                 latest[value] = row["run"]
-        data_schema = ", ".join(f for f in schema.split(", ")
-                                if not f.startswith(partition_column + " "))
-        parts = [self.spark.read.schema(data_schema)
-                 .parquet(posixpath.join(self.root, run, f"{partition_column}={value}"))
-                 .withColumn(partition_column, F.lit(value))
-                 for value, run in sorted(latest.items())]
+        by_run: dict[str, list[str]] = {}
+        for value, run in latest.items():
+            by_run.setdefault(run, []).append(value)
+        # One scan per contributing run, pruned to the partitions it owns.
+        parts = [self.spark.read.schema(schema).parquet(posixpath.join(self.root, run))
+                 .filter(F.col(partition_column).isin(sorted(values)))
+                 for run, values in sorted(by_run.items())]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, parts)
