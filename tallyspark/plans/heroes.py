@@ -44,7 +44,7 @@ def ingest_hero_graph(spark: SparkSession, data_dir: str,
     """Parse adjacency lines into one neighbour list per line, write the
     directed edge table (repeats kept) and quarantine lines holding a
     non-integer token.  Returns the landed graph lines."""
-    out_dir = out_dir or output_dir(spark, "hero_graph")
+    out_dir = out_dir or output_dir(spark, "hero_graph", source=data_dir)
     lines = read_table(spark, data_dir, "hero_graph_lines")
     parsed = src.parse_graph_lines(lines).persist()
     graph = LandedTable(spark, f"{out_dir}/lines")
@@ -193,7 +193,8 @@ def undirected_hero_edges(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the distinct unordered co-appearance pairs (self-loops dropped)
     for reuse and return the written table."""
-    table = LandedTable(spark, out_dir or output_dir(spark, "undirected_hero_edges"))
+    root = out_dir or output_dir(spark, "undirected_hero_edges", source=data_dir)
+    table = LandedTable(spark, root)
     table.write(undirected_edges_of(spark, data_dir))
     return table.read("hero_a bigint, hero_b bigint, mentions bigint")
 

@@ -30,7 +30,8 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, batches: int = 4,
     """Maintain the current-ratings table by merging the valid lines in
     ``batches`` consecutive ranges of line number; resumes after the last
     applied line when run again, and returns the current table."""
-    table = VersionedTable(spark, out_dir or output_dir(spark, "latest_ratings"), LATEST_SCHEMA)
+    root = out_dir or output_dir(spark, "latest_ratings", source=data_dir)
+    table = VersionedTable(spark, root, LATEST_SCHEMA)
     ratings = valid_ratings(spark, data_dir)
     cuts = ratings.approxQuantile("line_no", [i / batches for i in range(1, batches)], 0.001)
     edges = [None, *sorted(set(cuts)), None]

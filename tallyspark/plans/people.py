@@ -24,7 +24,7 @@ def ingest_people(spark: SparkSession, data_dir: str, on_error: str = "quarantin
     stops at the first malformed line instead."""
     lines = read_table(spark, data_dir, "friend_lines")
     return land(spark, src.people(lines, on_error), src.bad_people_lines(lines),
-                out_dir or output_dir(spark, "people"),
+                out_dir or output_dir(spark, "people", source=data_dir),
                 "id bigint, name string, age int, num_friends int")
 
 

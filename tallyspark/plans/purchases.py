@@ -30,7 +30,7 @@ def ingest_purchases(spark: SparkSession, data_dir: str,
     with bad lines quarantined with their raw text."""
     lines = read_table(spark, data_dir, "purchase_lines")
     return land(spark, src.purchases(lines), src.bad_purchase_lines(lines),
-                out_dir or output_dir(spark, "purchases"),
+                out_dir or output_dir(spark, "purchases", source=data_dir),
                 "customer_id bigint, item_id bigint, amount decimal(18,2)")
 
 

@@ -39,7 +39,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str,
 
     Returns the landed table.  Rerunning replaces only the months present.
     """
-    out_dir = out_dir or output_dir(spark, "ratings")
+    out_dir = out_dir or output_dir(spark, "ratings", source=data_dir)
     land_ratings(ratings_table(spark, data_dir), f"{out_dir}/valid",
                  f"{out_dir}/quarantine")
     return read_landed_ratings(spark, f"{out_dir}/valid")

@@ -28,7 +28,7 @@ def ingest_readings(spark: SparkSession, data_dir: str,
     them with unusable lines quarantined with their raw text."""
     lines = read_table(spark, data_dir, "weather_lines")
     return land(spark, src.readings(lines), src.bad_reading_lines(lines),
-                out_dir or output_dir(spark, "readings"),
+                out_dir or output_dir(spark, "readings", source=data_dir),
                 "station string, day date, kind string, tenths double")
 
 

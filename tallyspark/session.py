@@ -8,8 +8,8 @@ which on a cluster is a shared file system.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,24 +58,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, *parts: str) -> str:
+def output_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
     """Folder for a landed table: ``tallyspark.output.dir`` or a subfolder of
-    the checkpoint folder, followed by ``parts``."""
+    the checkpoint folder, followed by ``parts``.
+
+    ``source`` names the input the table is derived from; its hash is added
+    to the last part, so tables that keep state between runs (merges,
+    per-month landings) never mix two different inputs.
+    """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = posixpath.join(checkpoint_dir(spark), "tables")
     else:
         checkpoint_dir(spark)
+    if source is not None:
+        tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+        parts = (*parts[:-1], f"{parts[-1]}-{tag}")
     return posixpath.join(root, *parts)
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, run-unique folder under the checkpoint folder, for
-    intermediate tables that cut the lineage of iterative jobs."""
-    return posixpath.join(checkpoint_dir(spark), "scratch",
-                          f"{name}-{uuid.uuid4().hex}")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Configured shuffle parallelism, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -87,3 +87,26 @@ def test_catalogue_titles(spark, tmp_path):
     history = sorted(tuple(r) for r in catalogue.movie_title_history(spark, d).collect())
     assert history == [(10, 1, "Old title", 0, 1, False), (10, 2, "New title", 1, None, True),
                        (20, 1, "Caf�", 2, None, True)]
+
+
+def test_title_history_merges_new_lines(spark, tmp_path):
+    raw = [b"1|A|x", b"2|P|x", b"1|A|x", b"1|B|x", b"3|Q|x", b"2|P|x", b"1|A|x", b"2|R|x",
+           b"4|", b"3|Q|x"]
+    frame = pd.DataFrame({"line_no": range(len(raw)), "raw": raw})
+    first = tmp_path / "first"
+    first.mkdir()
+    full = tmp_path / "full"
+    full.mkdir()
+    d1 = _folder(first, movie_lines=frame.iloc[:5])
+    d2 = _folder(full, movie_lines=frame)
+    merged_dir = str(tmp_path / "merged")
+    catalogue.movie_title_history(spark, d1, out_dir=merged_dir)
+    merged = catalogue.movie_title_history(spark, d2, out_dir=merged_dir)
+    again = catalogue.movie_title_history(spark, d2, out_dir=merged_dir)
+    one_pass = catalogue.movie_title_history(spark, d2, out_dir=str(tmp_path / "one"))
+    want = sorted(tuple(r) for r in one_pass.collect())
+    assert want == [(1, 1, "A", 0, 3, False), (1, 2, "B", 3, 6, False), (1, 3, "A", 6, None, True),
+                    (2, 1, "P", 1, 7, False), (2, 2, "R", 7, None, True),
+                    (3, 1, "Q", 4, None, True)]
+    assert sorted(tuple(r) for r in merged.collect()) == want
+    assert sorted(tuple(r) for r in again.collect()) == want
