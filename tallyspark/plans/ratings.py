@@ -512,3 +512,28 @@ SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS movies, CAST(sum(a.n)
 FROM rated a JOIN rated b ON a.movie_id = b.movie_id AND a.genre < b.genre
 GROUP BY 1, 2
 """)
+
+
+def rating_drift_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and UTC month with ratings: lines, mean rating, and the
+    change of the mean from the calendar month before (null when the movie
+    had no ratings then)."""
+    monthly = (valid_ratings(spark, data_dir)
+               .withColumn("month_start", F.trunc(utc_date(F.col("rated_at")), "month"))
+               .groupBy("month_start", "movie_id")
+               .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")))
+    prev = monthly.select(F.add_months("month_start", 1).alias("month_start"), "movie_id",
+                          F.col("mean_rating").alias("prev_mean"))
+    return (monthly.join(prev, ["month_start", "movie_id"], "left")
+            .select("movie_id", F.date_format("month_start", "yyyy-MM").alias("month"), "n",
+                    "mean_rating", (F.col("mean_rating") - F.col("prev_mean")).alias("change")))
+
+
+RATING_DRIFT_BY_MOVIE_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+monthly AS (SELECT date_trunc('month', CAST(timezone('UTC', rated_at) AS DATE)) AS m, movie_id,
+                   count(*) AS n, avg(rating) AS mean_rating FROM valid GROUP BY 1, 2)
+SELECT a.movie_id, strftime(a.m, '%Y-%m') AS month, a.n, a.mean_rating,
+       a.mean_rating - b.mean_rating AS change
+FROM monthly a LEFT JOIN monthly b ON b.movie_id = a.movie_id AND b.m = a.m - INTERVAL 1 MONTH
+"""

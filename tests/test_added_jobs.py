@@ -13,6 +13,7 @@ CASES = [
     (heroes.hero_name_conflicts, heroes.HERO_NAME_CONFLICTS_SQL),
     (weather.station_data_quality, weather.STATION_DATA_QUALITY_SQL),
     (ratings.movie_genre_pairs, ratings.MOVIE_GENRE_PAIRS_SQL),
+    (ratings.rating_drift_by_movie, ratings.RATING_DRIFT_BY_MOVIE_SQL),
 ]
 
 
