@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -43,16 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set does it fall back to a folder inside the
-    session's warehouse location, which on a cluster is shared storage; it
-    never falls back to a node-local temporary folder.
+    When neither is set, a local master gets a fresh temporary folder, which
+    all of its threads share; on a cluster this raises, because a folder of
+    one machine would lose data.
     """
     sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
+    path = sc.getConf().get(CHECKPOINT_DIR_CONF) or sc.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = posixpath.join(warehouse, "_tallyspark_checkpoints")
-        spark.conf.set(CHECKPOINT_DIR_CONF, path)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="tallyspark-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
