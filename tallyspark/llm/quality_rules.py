@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
+ENDINGS = ".!?:;,…。！？)]\"'”»"
 
 # Phrases of page furniture and legal boilerplate that mark a line.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use",
@@ -55,26 +56,35 @@ def _covered_words(hashes: Column) -> Column:
         lambda a: a["total"])
 
 
+def _window_hashes(words: Column) -> Column:
+    """One hash for each window of 8 words, combined from halves."""
+    def paired(hashes, step):
+        return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+
+    eights = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda ones: _let(
+        paired(ones, 1), lambda twos: _let(paired(twos, 2), lambda fours: paired(fours, 4))))
+    return F.slice(eights, 1, F.size(words) - (WINDOW_WORDS - 1))
+
+
 def repeated_words(words: Column) -> Column:
     """Words inside 8-word windows that occur twice or more in the text."""
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1)),
-                         lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
-    counted = _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered_words(h))
-                   .otherwise(0))
+    counted = _let(_window_hashes(words),
+                   lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered_words(h)).otherwise(0))
     return F.when(F.size(words) > WINDOW_WORDS, counted).otherwise(0)
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is running text rather than junk or page furniture."""
+    """Whether a line is running text rather than junk or page furniture.
+
+    It must have few symbols, not be shouted, not be a short boilerplate
+    phrase, and end in punctuation unless it has several words.
+    """
     chars = F.length(line)
-    letters = F.regexp_replace(line, r"[^\p{L}]+", "")
-    symbols = F.length(F.regexp_replace(line, f"[^{SYMBOLS}]+", ""))
-    punctuated = line.rlike(r"[.!?:;,…。！？)\]\"'”»]\s*$") | (F.length(letters) * 2 > chars)
-    shouted = (F.length(letters) >= 20) & (
-        F.length(F.regexp_replace(letters, r"[^\p{Lu}]+", "")) * 10 > F.length(letters) * 6)
-    navigation = symbols * 25 > chars
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE)) & (chars < 200)
-    return punctuated & ~shouted & ~navigation & ~boilerplate
+    navigation = F.length(F.regexp_replace(line, f"[^{SYMBOLS}]+", "")) * 25 > chars
+    shouted = (chars >= 20) & (F.length(F.regexp_replace(line, "[^A-Z]+", "")) * 2 > chars)
+    ends_well = F.instr(F.lit(ENDINGS), F.right(F.rtrim(line), F.lit(1))) > 0
+    boilerplate = (chars < 200) & F.lower(line).rlike("|".join(BOILERPLATE))
+    return ~navigation & ~shouted & (ends_well | (chars >= 20)) & ~boilerplate
 
 
 def clean_lines(text: Column) -> Column:
