@@ -119,6 +119,13 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", min_words: int
             .withColumn("kept", ~F.col("base_failed") & (100 * lost <= max_lost_percent * F.length(text))))
 
 
+def keep_clean_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without rejected documents and without failed lines."""
+    judged = apply_quality_rules(docs.select(F.struct("*").alias("_row"), F.col("text")))
+    return judged.filter("kept").select(
+        *[(F.col("clean_text") if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(posixpath.join(data_dir, "documents.parquet"))

@@ -15,6 +15,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, "documents.parquet"))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder of this session's shared storage, for files of a job."""
+    folder = posixpath.join(checkpoint_dir(spark), "corpus", f"{name}-{uuid.uuid4().hex}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder, and read back.
 
@@ -23,5 +31,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), "corpus", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
