@@ -32,7 +32,7 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
         start = end
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n + 1, base, dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out)
@@ -60,8 +60,8 @@ def word_hashes(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[1:] &= ~inside[:-1] | edge[1:-1]
     last[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * _powers(BASE, size - 1))])
-    hashes = (total[ends] - total[starts]) * _powers(pow(BASE, -1, 2**64), size)[starts]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, size - 1))])
+    hashes = (total[ends] - total[starts]) * powers(pow(BASE, -1, 2**64), size)[starts]
     return mix(hashes, 1), np.diff(np.searchsorted(starts, bounds))
 
 
