@@ -31,7 +31,6 @@ from tallyspark.llm.storage import documents, stored
 LENGTH = 400
 GRAM = 48
 GRIDS = (16, 1)
-BROADCAST_RANGES = 500_000  # about 20 MB; more are joined by a shuffle
 POSITION = np.uint64(2**28 - 1)
 RANGES = "key bigint, first int, windows int, anchor int, core bigint, span bigint"
 
@@ -157,7 +156,6 @@ def repeated_intervals(keyed: DataFrame, length: int = LENGTH, gram: int = GRAM)
     for grid in GRIDS:
         open_ = stored(open_, "open-ranges")
         wanted = open_.groupBy("key").agg(F.collect_list(F.struct("first", "windows", "anchor")).alias("parts"))
-        wanted = F.broadcast(wanted) if open_.count() <= BROADCAST_RANGES else wanted
         texts = keyed.join(wanted, "key").select("key", "text", "parts")
         more, open_ = _compare(stored(texts.mapInArrow(split(grid), RANGES), "ranges"), length)
         found = found.unionByName(more)
