@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.additive_model import fit
-from tallyspark.llm.shingles import chunks, lower_cased, word_hashes
+from tallyspark.llm.shingles import bytes_of, chunks, lower_cased, own_buffers, word_hashes
 from tallyspark.llm.storage import documents, stored
 
 MAX_ROWS = 20_000
@@ -33,17 +33,14 @@ N_FEATURES = len(MEMBERS) + 6
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of N_FEATURES measures for each text."""
-    whole = pa.concat_arrays([texts.cast(pa.large_string()).fill_null(""), pa.array([], pa.large_string())])
     out = []
-    for original, lowered in zip(chunks(whole), chunks(lower_cased(texts))):
-        offsets = np.frombuffer(original.buffers()[1], np.int64)[original.offset:original.offset + len(original) + 1]
-        data = (np.frombuffer(original.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-                if offsets[-1] > offsets[0] else np.zeros(0, np.uint8))
-        sizes = np.diff(offsets)
+    for original, lowered in zip(chunks(own_buffers(texts)), chunks(lower_cased(texts))):
+        data, bounds = bytes_of(original)
+        sizes = np.diff(bounds)
         columns = []
         for member in MEMBERS:
             seen = np.concatenate([[0], np.cumsum(member[data])])
-            columns.append(np.diff(seen[offsets - offsets[0]]) / np.maximum(sizes, 1))
+            columns.append(np.diff(seen[bounds]) / np.maximum(sizes, 1))
         words, counts = word_hashes(lowered)
         ends = np.cumsum(counts)
         rest = np.zeros((len(sizes), 4))

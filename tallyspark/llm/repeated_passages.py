@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.perfect_hash import mix
-from tallyspark.llm.shingles import BASE, BYTE_VALUES, chunks, powers
+from tallyspark.llm.shingles import BASE, BYTE_VALUES, bytes_of, chunks, own_buffers, powers
 from tallyspark.llm.storage import documents, stored
 
 LENGTH = 400
@@ -46,11 +46,6 @@ class HashedBytes:
         return mix((self.total[end] - self.total[start]) * self.back[start], 3)
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
-
-
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values."""
     n = len(values) - width + 1
@@ -68,7 +63,7 @@ def anchored_ranges(texts: pa.Array, length: int, gram: int) -> Iterator[tuple[n
     to the text."""
     done = 0
     for chunk in chunks(texts):
-        data, bounds = _bytes_of(chunk)
+        data, bounds = bytes_of(chunk)
         ends = np.repeat(bounds[1:], np.diff(bounds))
         starts = np.flatnonzero(np.arange(len(data)) + length <= ends)
         if len(starts):
@@ -163,10 +158,6 @@ def repeated_intervals(keyed: DataFrame, length: int = LENGTH, gram: int = GRAM)
         merge, "key bigint, intervals binary"), "intervals")
 
 
-def own_buffers(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([texts.cast(pa.large_string()), pa.array([], pa.large_string())])
-
-
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, kept (the bytes that stay), n_bytes, n_removed, n_spans`` for
     each row of ``docs``."""

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from tallyspark.llm.perfect_hash import mix
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 EMPTY = np.uint64(2**64 - 1)
 BASE = 0x9E3779B97F4A7C17
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -40,29 +40,44 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def lower_cased(texts: pa.Array) -> pa.Array:
     """``texts`` with A-Z in lower case and nulls as empty texts."""
-    whole = pa.concat_arrays([texts.cast(pa.large_string()), pa.array([], pa.large_string())])  # own buffers
-    return pc.ascii_lower(pc.fill_null(whole, ""))
+    return pc.ascii_lower(own_buffers(texts))
 
 
-def word_hashes(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for every word of lower-cased texts, and the number of
-    words of each text."""
-    offsets = np.frombuffer(parts.buffers()[1], dtype=np.int64)[parts.offset:parts.offset + len(parts) + 1]
-    size = int(offsets[-1] - offsets[0])
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(parts), np.int64)
-    data = np.frombuffer(parts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
-    bounds = offsets - offsets[0]
+def own_buffers(texts: pa.Array) -> pa.Array:
+    """``texts`` with nulls as empty texts, in buffers of their own."""
+    return pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), ""), pa.array([], pa.large_string())])
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of large strings without nulls, and where each text begins,
+    with the end of the last."""
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if offsets[-1] == offsets[0]:
+        return np.zeros(0, np.uint8), offsets - offsets[0]
+    return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and 64-bit hash of every word."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     inside = ~SPACE[data]
     first, last = inside.copy(), inside.copy()
-    edge = np.zeros(size + 1, dtype=bool)
+    edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
     first[1:] &= ~inside[:-1] | edge[1:-1]
     last[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, size - 1))])
-    hashes = (total[ends] - total[starts]) * powers(pow(BASE, -1, 2**64), size)[starts]
-    return mix(hashes, 1), np.diff(np.searchsorted(starts, bounds))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data) - 1))])
+    return starts, ends, mix((total[ends] - total[starts]) * powers(pow(BASE, -1, 2**64), len(data))[starts], 1)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for every word of lower-cased texts, and the number of
+    words of each text."""
+    data, bounds = bytes_of(texts)
+    starts, _, hashes = find_words(data, bounds)
+    return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -1,7 +1,7 @@
 """Fast tokenising of many texts inside one task.
 
 Tokenizers that drop white space treat every word alone, so each distinct
-word is encoded once and remembered.  Other tokenizers encode whole texts.
+word is encoded once and remembered by its 64-bit hash.  Other tokenizers encode whole texts.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from tallyspark.llm.shingles import bytes_of, find_words, own_buffers
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 1_500_000  # about 30 MB
 # Punctuation that always forms its own token run after a word.
 TAIL = string.punctuation.replace("'", "").replace("<", "").replace("|", "").replace(">", "").encode()
 PLAIN = re.compile(r"[a-zà-öø-ÿ]+")
@@ -44,9 +45,8 @@ class TextEncoder:
         self.ends = np.zeros(self.size, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.by_word = self._ids("ab \n cd, ef") == [i for w in ("ab", "cd,", "ef") for i in self._ids(w)]
-        self.memo: dict[bytes, bytes] = {}
-        self.plain: dict[str, bytes] = {}
         self.tails: dict[bytes, bytes] = {}
+        self.forget()
         # The same merges for words that need no normalising.
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = pre_tokenizers.Sequence([
@@ -66,7 +66,14 @@ class TextEncoder:
     def _bytes(self, ids) -> bytes:
         return np.asarray(ids, dtype=self.dtype).tobytes()
 
-    def _learn_plain(self, words: list[str]) -> None:
+    def forget(self) -> None:
+        """Empty the memo: sorted word hashes, and each word's place and
+        number of ids in ``ids``."""
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, self.dtype)
+        self.places, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.tails.clear()
+
+    def _plain(self, words: list[str]) -> dict[str, bytes]:
         """Encode words of small Latin letters all at once; every word's
         last token carries the end mark."""
         found = self.merges.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
@@ -74,19 +81,17 @@ class TextEncoder:
         ends = (np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize
         if len(ends) != len(words):
             raise ValueError("a word does not end in one end mark")
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.plain[word] = data[start:end]
-            start = end
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Add words to the memo: a plain word, perhaps with punctuation
-        after it, from its parts, and any other word as it stands."""
+        data, ends = ids.tobytes(), ends.tolist()
+        return {word: data[start:end] for word, start, end in zip(words, [0, *ends], ends)}
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word: a plain word, perhaps with punctuation after
+        it, from its parts, and any other word as it stands."""
         cores = [w.rstrip(TAIL) for w in words]
         texts = [c.decode(errors="replace").lower() for c in cores]
-        self._learn_plain([t for t in set(texts) if t not in self.plain and PLAIN.fullmatch(t)])
+        plain, out = self._plain([t for t in set(texts) if PLAIN.fullmatch(t)]), []
         for word, core, text in zip(words, cores, texts):
-            ids = self.plain.get(text)
+            ids = plain.get(text)
             if ids is None:
                 ids = self._bytes(self._ids(word.decode(errors="replace")))
             elif len(core) < len(word):
@@ -94,29 +99,41 @@ class TextEncoder:
                 if tail not in self.tails:
                     self.tails[tail] = self._bytes(self._ids(tail.decode()))
                 ids += self.tails[tail]
-            self.memo[word] = ids
+            out.append(ids)
+        return out
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add words with new, sorted hashes to the memo."""
+        found = self._words(words)
+        sizes = np.array([len(x) for x in found], dtype=np.int32) // self.dtype.itemsize
+        at = np.searchsorted(self.known, hashes)
+        self.places = np.insert(self.places, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.known = np.insert(self.known, at, hashes)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), dtype=self.dtype)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row (null counts as empty), and the
         position where each text begins, with the end of the last."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = own_buffers(texts)
         if not self.by_word:
             found = [self._bytes(x.ids) for x in
                      self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             sizes = np.array([0, *map(len, found)], dtype=np.int64) // self.dtype.itemsize
             return np.frombuffer(b"".join(found), dtype=self.dtype), np.cumsum(sizes)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().cast(pa.large_binary()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-            self.plain.clear()
-        self._learn([w for w in distinct if w not in self.memo])
-        ids = [self.memo[w] for w in distinct]
-        sizes = np.array([len(x) for x in ids], dtype=np.int64) // self.dtype.itemsize
-        starts = np.cumsum(sizes) - sizes
-        which = words.indices.to_numpy(zero_copy_only=False)
-        ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        places = np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], sizes[which])
-        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return np.frombuffer(b"".join(ids), dtype=self.dtype)[places], ends[bounds]
+        data, bounds = bytes_of(texts)
+        starts, ends, hashes = find_words(data, bounds)
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) > MEMO_WORDS:
+            self.forget()
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[at] != distinct
+        new |= at == len(self.known)
+        if new.any():
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        slots = np.searchsorted(self.known, distinct)[which]
+        sizes = self.sizes[slots].astype(np.int64)
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.arange(after[-1]) + np.repeat(self.places[slots] - after[:-1], sizes)
+        return self.ids[places], after[np.searchsorted(starts, bounds)]
