@@ -3,8 +3,8 @@
 Documents with equal shingle sets form one class.  Classes are sketched, and
 bands of sketch values put similar classes into common buckets.  Every class
 is first checked against the best of its buckets' pivots; after that, only
-buckets that still hold several components compare their members, by sketch,
-and the pairs that may be similar are confirmed on the full shingle sets.
+buckets that still hold several components compare their members: by sketch,
+and, where two may be similar and are not yet connected, by full shingle sets.
 No bucket is capped, and no pair within a component is ever listed.
 
 Defined results: a null text counts as empty; a document without words is
@@ -32,7 +32,8 @@ BANDS, BAND_SIZE = 24, 5
 BINS = BANDS * BAND_SIZE
 SLACK = 0.13  # four standard deviations of a similarity estimated from BINS values
 BLOCK_ROWS = 2_000
-GROUP_ROWS = 40_000
+GROUP_ROWS = 20_000
+SET_ROWS = 2_000
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -62,30 +63,35 @@ def with_set_ids(docs: DataFrame, width: int, sketched: bool = False) -> DataFra
                                             StructField("_n_shingles", LongType())]))
 
 
-def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([x, y]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
 
+def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``node, shingles`` for the ``nodes``, computed again from their texts."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), width))
             yield pa.RecordBatch.from_pydict({"node": pa.array([_set_id(s) for s in sets], pa.binary()),
                                               "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
+    ids = nodes.distinct().join(classes, "node").select("doc_id").distinct()
+    found = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select("text")
+             .mapInArrow(full_sets, "node binary, shingles binary"))
+    return stored(found.dropDuplicates(["node"]), "shingle-sets")
+
+
+def _confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+            keep = [_similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                    for x, y in zip(batch.column("set_a"), batch.column("set_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = wanted.select("doc_id").distinct()
-    found = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select("text")
-             .mapInArrow(full_sets, "node binary, shingles binary"))
-    sets = stored(found.dropDuplicates(["node"]), "shingle-sets")
+    sets = _full_sets(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("node")), width)
     joined = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
               .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a"))
     return stored(joined.mapInArrow(similar, "a binary, b binary"), "links")
@@ -106,48 +112,90 @@ def _promising(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(estimate, "a binary, b binary, agreed double"))
 
 
-def _across(members: DataFrame, classes: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """Pairs of different components in one bucket whose sketches agree.
+def _in_blocks(rows: DataFrame, group_rows: int):
+    """Group ``rows`` (bucket, band, node, component, ...) for comparison.
 
-    In each bucket, only the members outside its commonest component are
-    compared with all others, in blocks of BLOCK_ROWS.
+    In each bucket, only the members outside its commonest component
+    (``is_row``) meet all others, in blocks of at most BLOCK_ROWS by
+    BLOCK_ROWS; small buckets share a group.
     """
-    labels = connected_components(links)
-    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     split = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                          F.sum("n").alias("n_all"), F.max("n").alias("n_main"))
-             .filter("n_all > n_main"))
-    blocks = {"rows": F.ceil((F.col("n_all") - F.col("n_main")) / BLOCK_ROWS), "cols": F.ceil(F.col("n_all") / BLOCK_ROWS)}
-    open_ = stored(labelled.join(split, "bucket").withColumns(blocks).join(classes.select("node", "sketch"), "node"),
-                   "open-buckets")
-    groups = 1 + open_.count() // GROUP_ROWS
-
-    def side(rows: DataFrame, own: str, other: str, is_row: bool) -> DataFrame:
-        return rows.select(
-            "bucket", "node", "component", "sketch", F.lit(is_row).alias("is_row"),
-            F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
+             .filter("n_all > n_main")
+             .select("bucket", "main", F.ceil((F.col("n_all") - F.col("n_main")) / BLOCK_ROWS).alias("rows"),
+                     F.ceil(F.col("n_all") / BLOCK_ROWS).alias("cols")))
+    open_ = stored(rows.join(split, "bucket"), "open-buckets")
+    groups = 1 + open_.count() // group_rows
+
+    def side(part: DataFrame, own: str, other: str, is_row: bool) -> DataFrame:
+        return part.select(
+            *rows.columns, F.lit(is_row).alias("is_row"), F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other))
 
     both = side(open_.filter("component != main"), "rows", "cols", True).unionByName(side(open_, "cols", "rows", False))
+    return both.groupBy(F.pmod(F.xxhash64("bucket", "rows", "cols"), F.lit(groups)).alias("group"))
+
+
+def _meetings(rows: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row's number with those of its promising partners from other
+    components, the best first; a pair meets only in its first common band."""
+    place = rows.groupby(["bucket", "rows", "cols"], sort=False).ngroup().to_numpy()
+    order = np.argsort(place, kind="stable")
+    ends = np.cumsum(np.bincount(place))
+    values = np.frombuffer(b"".join(rows["sketch"]), "<u2").reshape(-1, BINS)
+    parts = pd.factorize(rows["component"].map(bytes))[0]
+    is_row, bands = rows["is_row"].to_numpy(), rows["band"].to_numpy()
+    for members in np.split(order, ends[:-1]):
+        others = members[~is_row[members]]
+        for i in members[is_row[members]]:
+            same = values[others] == values[i]
+            agreed = same.mean(axis=1)
+            first = same.reshape(-1, BANDS, BAND_SIZE).all(axis=2).argmax(axis=1)
+            good = (agreed >= least) & (parts[others] != parts[i]) & (first == bands[i])
+            if good.any():
+                yield i, others[good][np.argsort(-agreed[good], kind="stable")]
+
+
+def _across(docs: DataFrame, members: DataFrame, classes: DataFrame, links: DataFrame, width: int,
+            percent: int) -> DataFrame:
+    """Links between different components of one bucket, as many as it takes
+    to join them: sketches name the members that may have such links, and
+    their full sets decide."""
+    least = percent / 100 - SLACK
+    labels = connected_components(links)
+    labelled = (members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                .join(classes.select("node", "sketch"), "node"))
+
+    def name(rows: pd.DataFrame) -> pd.DataFrame:
+        named = set()
+        for i, partners in _meetings(rows, least):
+            named.update([i, *partners])
+        return rows.iloc[sorted(named)][["bucket", "node"]]
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        place = rows.groupby(["bucket", "rows", "cols"], sort=False).ngroup().to_numpy()
-        order = np.argsort(place, kind="stable")
-        nodes, parts = (rows[c].map(bytes).to_numpy()[order] for c in ("node", "component"))
-        values = np.frombuffer(b"".join(rows["sketch"]), "<u2").reshape(-1, BINS)[order]
-        is_row, found = rows["is_row"].to_numpy()[order], set()
-        ends = np.cumsum(np.bincount(place))
-        for start, end in zip(np.concatenate([[0], ends[:-1]]), ends):
-            mine = start + np.flatnonzero(is_row[start:end])
-            others = start + np.flatnonzero(~is_row[start:end])
-            for i in mine:
-                agreed = others[(values[others] == values[i]).mean(axis=1) >= least]
-                found.update((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in agreed if parts[i] != parts[j])
-        return pd.DataFrame(list(found), columns=["a", "b"])
-
-    group = F.pmod(F.xxhash64("bucket", "rows", "cols"), F.lit(groups)).alias("group")
-    return both.groupBy(group).applyInPandas(compare, "a binary, b binary").distinct()
+    named = stored(_in_blocks(labelled, GROUP_ROWS).applyInPandas(name, "bucket bigint, node binary").distinct(),
+                   "promising-members")
+    sets = _full_sets(docs, classes, named.select("node"), width)
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, parts = rows["node"].map(bytes).to_numpy(), rows["component"].map(bytes).to_numpy()
+        sets, root, found = [np.frombuffer(x, np.uint64) for x in rows["shingles"]], {}, []
+
+        def top(part: bytes) -> bytes:
+            while part in root:
+                part = root[part]
+            return part
+
+        for i, partners in _meetings(rows, least):
+            for j in partners:
+                x, y = top(parts[i]), top(parts[j])
+                if x != y and _similar(sets[i], sets[j], percent):
+                    root[max(x, y)] = min(x, y)
+                    found.append((nodes[i], nodes[j]))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return stored(_in_blocks(labelled.join(named, ["bucket", "node"], "left_semi").join(sets, "node"), SET_ROWS)
+                  .applyInPandas(link, "a binary, b binary"), "crossing-links")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -163,22 +211,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc_id"), F.min("_sketch").alias("sketch")), "classes")
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substr("sketch", i * (2 * BAND_SIZE) + 1, F.lit(2 * BAND_SIZE))))
-    members = classes.select("node", F.explode(bands).alias("bucket"))
+    members = classes.select("node", F.posexplode(bands).alias("band", "bucket"))
     pivots = members.groupBy("bucket").agg(
         F.min("node").alias("low"), F.max("node").alias("high"),
         F.min_by("node", F.xxhash64("node")).alias("middle")).filter("low != high")
     members = stored(members.join(pivots, "bucket"), "buckets")
     stars = (members.select("node", F.explode(F.array("low", "high", "middle")).alias("pivot")).filter("node != pivot")
              .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-    least = percent / 100 - SLACK
-    near = _promising(stars, classes, least)
+    near = _promising(stars, classes, percent / 100 - SLACK)
     ways = F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
                              F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("way")
     best = (near.select(ways, "agreed").groupBy("way.node").agg(F.max_by("way.other", F.struct("agreed", "way.other")).alias("other"))
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     links = _confirmed(docs, classes, stored(best, "best-pairs"), width, percent)
-    crossing = stored(_across(members.select("node", "bucket"), classes, links, least), "crossing-pairs")
-    links = links.unionByName(_confirmed(docs, classes, crossing, width, percent))
+    links = links.unionByName(_across(docs, members.select("node", "band", "bucket"), classes, links, width, percent))
     labels = connected_components(links)
     labelled = classes.join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "doc_id")
