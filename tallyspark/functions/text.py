@@ -26,6 +26,11 @@ def ascii_lower(s: Column) -> Column:
                        "abcdefghijklmnopqrstuvwxyz")
 
 
+def stripped(s: Column) -> Column:
+    """``s`` without white space of any kind at its start and end."""
+    return F.regexp_replace(s, r"^\s+|\s+\z", "")
+
+
 def word_tokens(line: Column) -> Column:
     """Array of the lower-cased maximal word-character runs of ``line``."""
     return F.transform(F.regexp_extract_all(line, F.lit(WORD_RUN), 0),

@@ -279,11 +279,14 @@ def distinct_raters_approx(spark: SparkSession, data_dir: str,
 def heavy_hitter_movies_approx(spark: SparkSession, data_dir: str, k: int = 20,
                                max_items_tracked: int = 10_000) -> DataFrame:
     """Approximate line counts of the k most rated movies from a bounded
-    frequent-items sketch (one fixed-size sketch per task, merged once)."""
+    frequent-items sketch (one fixed-size sketch per task, merged once).
+
+    Counts may be off by a thousandth of all lines, so only movies with an
+    estimate of at least twice that are reported."""
     top = valid_ratings(spark, data_dir).agg(
-        F.expr(f"approx_top_k(movie_id, {k}, {max_items_tracked})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("movie_id"), F.col("t.count").cast("bigint").alias("n_est"))
+        F.expr(f"approx_top_k(movie_id, {k}, {max_items_tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= F.col("n") / 500)
+            .select(F.col("t.item").alias("movie_id"), F.col("t.count").cast("bigint").alias("n_est")))
 
 
 def user_activity_quantiles_approx(spark: SparkSession, data_dir: str,

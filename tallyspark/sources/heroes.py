@@ -64,7 +64,7 @@ def parse_name_lines(lines: DataFrame) -> DataFrame:
     """``line_no, value, hero_id, name, reason`` for every name line."""
     matched = F.col("value").rlike(NAME_LINE)
     hero_id = F.regexp_extract("value", NAME_LINE, 1).try_cast("bigint")
-    name = F.rtrim(F.regexp_extract("value", NAME_LINE, 2))
+    name = F.regexp_replace(F.regexp_extract("value", NAME_LINE, 2), r"\s+\z", "")
     parsed = lines.select("line_no", "value",
                           F.when(matched, hero_id).alias("hero_id"),
                           F.when(matched, name).alias("name"))

@@ -28,13 +28,11 @@ RATINGS_SCHEMA = SCHEMAS["movie_ratings"]
 
 def file_stream(spark: SparkSession, source: tuple[str, str], schema: str,
                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of folder ``source[0]`` whose names match
-    the glob ``source[1]``, oldest first."""
-    folder, pattern = source
+    """Stream the Parquet files, or folders of files, in folder ``source[0]``
+    whose names match the glob ``source[1]``, oldest first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", pattern)
-            .parquet(folder))
+            .parquet(posixpath.join(*source)))
 
 
 def ratings_stream(spark: SparkSession, source: tuple[str, str],
@@ -45,8 +43,11 @@ def ratings_stream(spark: SparkSession, source: tuple[str, str],
 
 
 def table_source(data_dir: str, name: str) -> tuple[str, str]:
-    """Stream source of one table file inside a table folder."""
-    return (data_dir, f"{name}.parquet")
+    """Stream source of one table, a file or a folder of part files.
+
+    A glob that only the table's own name matches: file streams take a plain
+    path for the folder to watch."""
+    return (data_dir, f"{name}.parque[t]")
 
 
 def _locations(spark: SparkSession, name: str, source: tuple[str, str]) -> tuple[str, str]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import catalogue, heroes, people, purchases, weather, words
 
@@ -110,3 +111,18 @@ def test_title_history_merges_new_lines(spark, tmp_path):
                     (3, 1, "Q", 4, None, True)]
     assert sorted(tuple(r) for r in merged.collect()) == want
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from tallyspark.functions.parse import parse_decimal, parse_int, parse_long, parse_number
+    row = spark.createDataFrame([("5\r", "5\n", "5")], "a string, b string, c string").select(
+        *[f(F.col(c)).isNotNull() for f in (parse_int, parse_long, parse_decimal, parse_number) for c in "abc"]).first()
+    assert list(row) == [False, False, True] * 4
+
+
+def test_profile_fields_lose_all_surrounding_white_space(spark):
+    from tallyspark.sources.profiles import normalised_profiles
+    rows = [(1, 30, "m\t", " Writer \t", "01234")]
+    got = normalised_profiles(spark.createDataFrame(
+        rows, "user_id bigint, age int, gender string, occupation string, zip_code string")).first()
+    assert (got["gender"], got["occupation"]) == ("M", "writer")

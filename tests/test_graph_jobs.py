@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from tallyspark.operators.graph import pagerank
 from tallyspark.plans import heroes as h
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -134,3 +135,10 @@ def test_bfs_progress_small_graph(spark, tmp_path):
     assert [tuple(r) for r in h.degrees_of_separation(spark, str(folder), 1, 1).collect()] == [(2, 2)]
     assert h.degrees_of_separation(spark, str(folder), 1, 6).collect() == []
     assert h.degrees_of_separation(spark, str(folder), 1, 5, max_depth=2).collect() == []
+
+
+def test_pagerank_that_does_not_converge_raises(spark):
+    nodes = spark.range(5).withColumnRenamed("id", "node")
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (3, 0)], "src bigint, dst bigint")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(nodes, edges, max_iterations=1)

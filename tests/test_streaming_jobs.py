@@ -98,3 +98,12 @@ def test_watermark_drops_only_late_lines(spark, data_root):
     assert got
     assert all(got[h] <= full[h] for h in got)
     assert sum(got.values()) >= 0.9 * sum(full.values())
+
+
+def test_streams_read_a_table_of_several_part_files(spark, sf_small, tmp_path):
+    from tallyspark.plans.ratings import movie_popularity
+    from tallyspark.streaming.ratings import stream_movie_counts
+    table = spark.read.parquet(os.path.join(sf_small, "movie_ratings.parquet"))
+    table.repartition(4).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    streamed = sorted(tuple(r)[:2] for r in stream_movie_counts(spark, str(tmp_path)).collect())
+    assert streamed and streamed == sorted(tuple(r)[:2] for r in movie_popularity(spark, sf_small).collect())
