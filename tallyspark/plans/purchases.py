@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.ranking import top_k
+from tallyspark.operators.ranking import top_k, top_k_per_group
 from tallyspark.operators.scan import Scan, ordered_scan
+from tallyspark.operators.similarity import both_sides, co_rating_pairs
 from tallyspark.plans.landing import land
-from tallyspark.session import output_dir
+from tallyspark.session import checkpoint_dir, output_dir
 from tallyspark.sources import purchases as src
 from tallyspark.sources.tables import read_table
 
@@ -91,6 +92,28 @@ def spend_quantiles_approx(spark: SparkSession, data_dir: str,
         F.col("value_est").cast(MONEY))
 
 
+def also_bought_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k items most often bought by the customers of each item.
+
+    A customer with very many items is paired block by block, so no task
+    forms all pairs of one customer.
+    """
+    checkpoint_dir(spark)
+    buys = (purchases_of(spark, data_dir).filter("amount > 0").select("customer_id", "item_id", F.lit(1).alias("one"))
+            .distinct().checkpoint())
+    customers = buys.agg(F.count_distinct("customer_id")).first()[0]
+    buyers = buys.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
+    together = co_rating_pairs(buys, "customer_id", "item_id", "one", "item_id").groupBy("item_a", "item_b").agg(
+        F.count(F.lit(1)).alias("buyers_both"))
+    best = top_k_per_group(both_sides(together, "item_a", "item_b"), ["item"], k,
+                           [F.desc("buyers_both"), F.asc("neighbor")])
+    share = F.col("buyers_both") / F.col("buyers")
+    return (best.join(buyers.withColumnRenamed("item_id", "item"), "item")
+            .join(buyers.toDF("neighbor", "other_buyers"), "neighbor")
+            .select(F.col("item").alias("item_id"), "rank", F.col("neighbor").alias("other_id"), "buyers_both",
+                    share.alias("share"), (share / (F.col("other_buyers") / F.lit(customers))).alias("lift")))
+
+
 # DuckDB statements of the jobs above, used by tests as independent checks.
 PURCHASES_CTE = r"""purchases AS (
   SELECT CAST(f[1] AS BIGINT) AS customer_id, CAST(f[2] AS BIGINT) AS item_id,
@@ -120,3 +143,14 @@ i AS (SELECT item_id, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue,
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, item_id) AS INTEGER) AS rank,
        item_id, revenue, refunds, buyers
 FROM i ORDER BY revenue DESC, item_id LIMIT 10"""
+
+ALSO_BOUGHT_ITEMS_SQL = f"""WITH {PURCHASES_CTE},
+b AS (SELECT DISTINCT customer_id, item_id FROM purchases WHERE amount > 0),
+i AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
+p AS (SELECT x.item_id, y.item_id AS other_id, count(*) AS buyers_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.item_id <> y.item_id GROUP BY ALL)
+SELECT p.item_id, CAST(row_number() OVER (PARTITION BY p.item_id ORDER BY buyers_both DESC, other_id) AS INTEGER) AS rank,
+       other_id, buyers_both, buyers_both / i.buyers AS share,
+       (buyers_both / i.buyers) / (o.buyers / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
+FROM p JOIN i ON i.item_id = p.item_id JOIN i o ON o.item_id = p.other_id
+QUALIFY row_number() OVER (PARTITION BY p.item_id ORDER BY buyers_both DESC, other_id) <= 10"""

@@ -300,6 +300,30 @@ def user_activity_quantiles_approx(spark: SparkSession, data_dir: str,
         F.col("n_est").cast("bigint"))
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users whose first rating fell into a month, how many rate again
+    0, 1, 2, ... months later; months without any appear with 0.
+
+    Users are reduced to their distinct active months before the shuffle, so
+    heavy raters cost one row per month.
+    """
+    month = F.year(utc_date(F.col("rated_at"))) * 12 + F.month(utc_date(F.col("rated_at"))) - 1
+    active = valid_ratings(spark, data_dir).select("user_id", month.alias("month")).distinct()
+    since = active.withColumn("first", F.min("month").over(Window.partitionBy("user_id")))
+    # From here on there is one row per pair of months, then one per month.
+    counts = since.groupBy("first", "month").agg(F.count(F.lit(1)).alias("n"))
+    cohorts = counts.groupBy("first").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("active"), F.max("month").alias("latest"))
+    last = F.max("latest").over(Window.partitionBy())
+    rows = cohorts.withColumn("last", last).select(
+        "first", "active", F.explode(F.sequence(F.col("first"), F.col("last"))).alias("month"))
+    users, active_users = F.col("active")[F.col("first")], F.coalesce(F.col("active")[F.col("month")], F.lit(0))
+    name = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return rows.select(name.alias("cohort"), (F.col("month") - F.col("first")).alias("months_since"),
+                       users.alias("cohort_users"), active_users.alias("active_users"),
+                       (active_users / users).alias("retention"))
+
+
 def top_movies_by_mean(spark: SparkSession, data_dir: str, min_raters: int = 100,
                        k: int = 20) -> DataFrame:
     """Best mean rating among movies with at least ``min_raters`` current
@@ -540,3 +564,16 @@ SELECT a.movie_id, strftime(a.m, '%Y-%m') AS month, a.n, a.mean_rating,
        a.mean_rating - b.mean_rating AS change
 FROM monthly a LEFT JOIN monthly b ON b.movie_id = a.movie_id AND b.m = a.m - INTERVAL 1 MONTH
 """
+
+RATER_RETENTION_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+m AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', rated_at))::DATE AS month FROM valid),
+f AS (SELECT user_id, min(month) AS first FROM m GROUP BY user_id),
+c AS (SELECT first, count(*) AS users FROM f GROUP BY first),
+g AS (SELECT first, users, CAST(unnest(range(0, date_diff('month', first, (SELECT max(month) FROM m)) + 1)) AS INTEGER) AS since FROM c),
+a AS (SELECT first, CAST(date_diff('month', first, month) AS INTEGER) AS since, count(*) AS n
+      FROM m JOIN f USING (user_id) GROUP BY ALL)
+SELECT strftime(first, '%Y-%m') AS cohort, since AS months_since, users AS cohort_users,
+       coalesce(n, 0) AS active_users, coalesce(n, 0) / users AS retention
+FROM g LEFT JOIN a USING (first, since)
+"""

@@ -7,7 +7,7 @@ so a busy station costs one row per map task on the wire.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import tenths_celsius_to_fahrenheit
@@ -54,6 +54,17 @@ def max_temperature_by_station(spark: SparkSession, data_dir: str,
                     F.col("b.day").alias("first_day")))
 
 
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's maximum lies from the station's mean maximum of the
+    same calendar month over all years, in Celsius."""
+    daily = (readings_of(spark, data_dir).filter(F.col("kind") == "TMAX")
+             .groupBy("station", "day").agg((F.max("tenths") / 10).alias("max_c")))
+    same_month = Window.partitionBy("station", F.month("day"))
+    return (daily.withColumns({"normal_c": F.avg("max_c").over(same_month),
+                               "normal_days": F.count(F.lit(1)).over(same_month)})
+            .withColumn("anomaly_c", F.col("max_c") - F.col("normal_c")))
+
+
 def station_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station extremes in Celsius, days covered per kind, first and last
     day over TMIN and TMAX readings."""
@@ -175,3 +186,9 @@ SELECT c.station, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS g
        CAST(max(r.repeated) AS BIGINT) AS repeated_lines
 FROM c JOIN r USING (station) GROUP BY c.station
 """
+
+TEMPERATURE_ANOMALIES_SQL = f"""WITH {READINGS_CTE},
+d AS (SELECT station, day, max(tenths) / 10 AS max_c FROM readings WHERE kind = 'TMAX' GROUP BY station, day),
+n AS (SELECT station, month(day) AS month, avg(max_c) AS normal_c, count(*) AS normal_days FROM d GROUP BY ALL)
+SELECT d.station, day, max_c, normal_c, normal_days, max_c - normal_c AS anomaly_c
+FROM d JOIN n ON d.station IS NOT DISTINCT FROM n.station AND month(day) = month"""

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import legacy_split_tokens
-from tallyspark.operators.ranking import top_k
+from tallyspark.operators.ranking import top_k, top_k_per_group
 from tallyspark.operators.stats import count_by
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources.book import book_words as words_of_lines
 from tallyspark.sources.tables import read_table
 
@@ -47,6 +48,21 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
             .select("rank", "word", "n").orderBy("rank"))
 
 
+def section_keywords(spark: SparkSession, data_dir: str, k: int = 10, section_lines: int = 100) -> DataFrame:
+    """The k words of each section that are frequent there and rare in other
+    sections, by count times the logarithm of the inverse section share."""
+    checkpoint_dir(spark)
+    section = F.floor(F.col("line_no") / section_lines)
+    counts = (book_words(spark, data_dir).groupBy(section.alias("section"), "word")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    total = counts.agg(F.count_distinct("section")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("sections"))
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("n") * F.ln(F.lit(total) / F.col("sections")), 6)).filter("score > 0")
+    return top_k_per_group(scored, ["section"], k, [F.desc("score"), F.asc("word")]).select(
+        "section", "rank", "word", "n", "sections", "score")
+
+
 def word_index(spark: SparkSession, data_dir: str, first: int = 5) -> DataFrame:
     """Inverted index: per word the number of lines holding it, its
     occurrences, its first line and up to ``first`` smallest lines.
@@ -118,3 +134,12 @@ WITH t AS (
   FROM book_lines)
 SELECT lower(tok) AS word, count(*) AS n FROM (SELECT unnest(toks) AS tok FROM t) GROUP BY 1
 """
+
+SECTION_KEYWORDS_SQL = f"""WITH {BOOK_WORDS_CTE},
+c AS (SELECT line_no // 100 AS section, word, count(*) AS n FROM words GROUP BY ALL),
+w AS (SELECT word, count(*) AS sections FROM c GROUP BY word),
+s AS (SELECT section, word, n, sections,
+             round(n * ln((SELECT count(DISTINCT section) FROM c) / sections), 6) AS score FROM c JOIN w USING (word))
+SELECT section, CAST(row_number() OVER (PARTITION BY section ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, sections, score
+FROM s WHERE score > 0 QUALIFY row_number() OVER (PARTITION BY section ORDER BY score DESC, word) <= 10"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tallyspark.plans import heroes, ratings, weather
+from tallyspark.plans import heroes, purchases, ratings, weather, words
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -14,6 +14,10 @@ CASES = [
     (weather.station_data_quality, weather.STATION_DATA_QUALITY_SQL),
     (ratings.movie_genre_pairs, ratings.MOVIE_GENRE_PAIRS_SQL),
     (ratings.rating_drift_by_movie, ratings.RATING_DRIFT_BY_MOVIE_SQL),
+    (ratings.rater_retention, ratings.RATER_RETENTION_SQL),
+    (weather.temperature_anomalies, weather.TEMPERATURE_ANOMALIES_SQL),
+    (words.section_keywords, words.SECTION_KEYWORDS_SQL),
+    (purchases.also_bought_items, purchases.ALSO_BOUGHT_ITEMS_SQL),
 ]
 
 
