@@ -127,7 +127,7 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = 12,
 
 def bfs_progress(spark: SparkSession, data_dir: str, source: int = 12, target: int = 40,
                  max_depth: int = 10) -> DataFrame:
-    """Records the original level-by-level search processes in each round:
+    """Records that a level-by-level search processes in each round:
     the node records it holds plus one message per out-edge of the round's
     frontier.  Round 1 holds the raw lines; later rounds hold one record per
     hero that heads a line or has been reached.  Rounds stop after the

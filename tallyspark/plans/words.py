@@ -35,7 +35,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_legacy_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count with the original line splitting, empty tokens included."""
+    """Word count that splits lines at separators, empty tokens included."""
     lines = read_table(spark, data_dir, "book_lines")
     tokens = lines.select(F.explode(legacy_split_tokens(F.col("value"))).alias("word"))
     return count_by(tokens, "word").orderBy("n", "word")
