@@ -6,9 +6,10 @@ per-customer sums merge partially in each map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.landed import LandedTable
 from tallyspark.operators.ranking import top_k, top_k_per_group
 from tallyspark.operators.scan import Scan, ordered_scan
 from tallyspark.operators.similarity import both_sides, co_rating_pairs
@@ -92,6 +93,39 @@ def spend_quantiles_approx(spark: SparkSession, data_dir: str,
         F.col("value_est").cast(MONEY))
 
 
+def with_line_before(lines: DataFrame, span: int = 100_000) -> DataFrame:
+    """Add ``before``, the value of the line that precedes each line.
+
+    Lines are taken in spans of ``span`` line numbers, one window each; the
+    first line of a span follows the last line of the span before it, which
+    comes from a table with one row per span.
+    """
+    spans = lines.withColumn("span", F.floor(F.col("line_no") / span))
+    lasts = spans.groupBy("span").agg(F.max_by(F.struct("value"), "line_no").alias("last"))
+    lasts = lasts.select("span", F.lag("last").over(Window.orderBy("span"))["value"].alias("carried"))
+    order = Window.partitionBy("span").orderBy("line_no")
+    return (spans.join(lasts, "span")
+            .withColumn("before", F.when(F.row_number().over(order) == 1, F.col("carried"))
+                        .otherwise(F.lag("value").over(order)))
+            .drop("span", "carried"))
+
+
+def purchase_repeat_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per customer, the good lines that repeat the line just before them:
+    number, share and amount.  The repeated lines themselves are written to
+    ``out_dir`` with their line numbers."""
+    marked = with_line_before(read_table(spark, data_dir, "purchase_file_lines"))
+    good = src.parse_purchases(marked).filter(F.col("reason").isNull()).withColumn(
+        "repeated", F.coalesce(F.col("value") == F.col("before"), F.lit(False)))
+    LandedTable(spark, out_dir or output_dir(spark, "purchase-repeats", source=data_dir)).write(
+        good.filter("repeated").select("line_no", "value"))
+    repeats = F.count_if("repeated")
+    amount = F.coalesce(F.sum(F.when(F.col("repeated"), F.col("amount"))), F.lit(0)).cast(MONEY)
+    return good.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), repeats.alias("repeats"),
+        (repeats / F.count(F.lit(1))).alias("repeat_share"), amount.alias("repeated_amount"))
+
+
 def also_bought_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k items most often bought by the customers of each item.
 
@@ -154,3 +188,14 @@ SELECT p.item_id, CAST(row_number() OVER (PARTITION BY p.item_id ORDER BY buyers
        (buyers_both / i.buyers) / (o.buyers / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
 FROM p JOIN i ON i.item_id = p.item_id JOIN i o ON o.item_id = p.other_id
 QUALIFY row_number() OVER (PARTITION BY p.item_id ORDER BY buyers_both DESC, other_id) <= 10"""
+
+PURCHASE_REPEAT_LINES_SQL = r"""
+WITH l AS (SELECT value, lag(value) OVER (ORDER BY line_no) AS before, string_split(value, ',') AS f FROM purchase_file_lines),
+g AS (SELECT CAST(f[1] AS BIGINT) AS customer_id, CAST(f[3] AS DECIMAL(18,2)) AS amount,
+             coalesce(value = before, false) AS repeated
+      FROM l WHERE len(f) >= 3 AND regexp_full_match(f[1], '-?[0-9]+')
+        AND regexp_full_match(f[2], '-?[0-9]+') AND regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?'))
+SELECT customer_id, count(*) AS lines, count(*) FILTER (WHERE repeated) AS repeats,
+       count(*) FILTER (WHERE repeated) / count(*) AS repeat_share,
+       CAST(coalesce(sum(amount) FILTER (WHERE repeated), 0) AS DECIMAL(18,2)) AS repeated_amount
+FROM g GROUP BY customer_id"""

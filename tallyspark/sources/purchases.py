@@ -16,10 +16,10 @@ PURCHASE_COLUMNS = ["customer_id", "item_id", "amount"]
 
 
 def parse_purchases(lines: DataFrame) -> DataFrame:
-    """Typed columns and ``reason`` for each purchase line."""
+    """``lines`` with typed columns and ``reason`` for each purchase line."""
     parts = fields(F.col("value"), ",")
     parsed = lines.select(
-        "value",
+        "*",
         parse_long(field(parts, 0)).alias("customer_id"),
         parse_long(field(parts, 1)).alias("item_id"),
         parse_decimal(field(parts, 2)).alias("amount"),

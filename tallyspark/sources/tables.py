@@ -19,6 +19,7 @@ SCHEMAS = {
     "friend_lines": "value string",
     "weather_lines": "value string",
     "purchase_lines": "value string",
+    "purchase_file_lines": "line_no bigint, value string",
     "book_lines": "line_no bigint, value string",
     "hero_graph_lines": "line_no bigint, value string",
     "hero_name_lines": "line_no bigint, value string",

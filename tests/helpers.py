@@ -12,7 +12,7 @@ import os
 import duckdb
 
 TABLES = ["movie_ratings", "movie_lines", "viewer_profiles", "friend_lines",
-          "weather_lines", "purchase_lines", "book_lines", "hero_graph_lines",
+          "weather_lines", "purchase_lines", "purchase_file_lines", "book_lines", "hero_graph_lines",
           "hero_name_lines"]
 
 

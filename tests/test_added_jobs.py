@@ -18,6 +18,7 @@ CASES = [
     (weather.temperature_anomalies, weather.TEMPERATURE_ANOMALIES_SQL),
     (words.section_keywords, words.SECTION_KEYWORDS_SQL),
     (purchases.also_bought_items, purchases.ALSO_BOUGHT_ITEMS_SQL),
+    (purchases.purchase_repeat_lines, purchases.PURCHASE_REPEAT_LINES_SQL),
 ]
 
 
@@ -26,3 +27,9 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), duck_rows(sql, data_dir))
+
+
+def test_line_before_crosses_spans_and_gaps(spark):
+    rows = [(1, "a"), (2, "a"), (9, "a"), (10, None), (11, "a"), (57, "b"), (58, "b")]
+    got = purchases.with_line_before(spark.createDataFrame(rows, "line_no bigint, value string"), span=5)
+    assert [r["before"] for r in got.orderBy("line_no").collect()] == [None, "a", "a", "a", None, "a", "b"]
