@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.exact_dedup import drop_duplicates
-from tallyspark.llm.mixing import in_mixed_order
+from tallyspark.llm.mixing import with_slots
 from tallyspark.llm.near_dedup import drop_near_duplicates
-from tallyspark.llm.packing import pack
+from tallyspark.llm.packing import pack_in_order
 from tallyspark.llm.quality_rules import keep_clean_documents
 from tallyspark.llm.storage import documents, stored
 from tallyspark.llm.tokens import read_tokenizer
@@ -35,13 +35,15 @@ def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, sorted so that sources interleave by target weight."""
-    return in_mixed_order(docs)
+    """All documents, sorted so that sources interleave by target weight,
+    with their slots in that order."""
+    return with_slots(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents in full training sequences."""
-    return pack(docs, read_tokenizer())
+    """The pieces of all documents in full training sequences, which follow
+    the mixed order."""
+    return pack_in_order(docs, read_tokenizer(), "slot")
 
 
 STAGES = [("quality", quality), ("exact", exact), ("near", near), ("mixing", mixed), ("packing", packed)]

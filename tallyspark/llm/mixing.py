@@ -101,11 +101,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     return placed.join(planned, inside).select("doc_id", "source", "source_row", "block", slot.alias("slot"))
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` sorted by the slots of their sources' blocks."""
+def with_slots(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """``docs`` with the ``slot`` of each row's block, sorted by it.  Rows
+    with the same id share the place of one of them."""
     order = mix_sources(docs, weights).select("doc_id", "slot", "source_row").dropDuplicates(["doc_id"])
     match = docs["doc_id"].eqNullSafe(order["doc_id"])
-    return docs.join(order, match).orderBy("slot", "source_row").select(*[docs[c] for c in docs.columns])
+    return docs.join(order, match).orderBy("slot", "source_row").select(*[docs[c] for c in docs.columns], "slot")
+
+
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """``docs`` sorted by the slots of their sources' blocks."""
+    return with_slots(docs, weights).drop("slot")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ used, and the pieces left over after rounding are packed greedily, the
 longest first.  Only the histogram and the plan, whose sizes depend on the
 window alone, pass through the driver.
 
+Documents that have a training order are packed range by range of that order,
+each range in one task, and the sequences are numbered in the same order.  So
+a sequence only holds documents that stand near each other.
+
 Defined results: a null or empty text is a document of the end id alone;
 repeated rows are packed one by one; an empty table gives no pieces.
 """
@@ -30,10 +34,16 @@ WINDOW = 2048
 END_ID = 1
 CLASSES = 128
 BATCH_DOCS = 500
+RANGE_SLOTS = 1_024  # of up to 8 documents each: enough pieces to fill windows well
+PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+
 
+def cut_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, order: str | None = None) -> DataFrame:
+    """Pieces of at most ``window`` ids of each document, with a checksum and
+    the document's place in the ``order``, if there is one."""
+    places = [F.col(order).cast("bigint").alias("place")] if order else []
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["place"] * len(places)]
 
-def cut_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
-    """Pieces of at most ``window`` ids of each document, with a checksum."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.of(tokenizer)
         for whole in batches:
@@ -41,17 +51,17 @@ def cut_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> Dat
                 batch = whole.slice(at, BATCH_DOCS)
                 ids, bounds = encoder.encode(batch.column("text"))
                 rows = []
-                for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
+                kept = zip(*[batch.column(c).to_pylist() for c in ["doc_id", *names[5:]]])
+                for (doc_id, *place), start, end in zip(kept, bounds[:-1], bounds[1:]):
                     own = np.append(ids[start:end].astype("<u4"), np.uint32(end_id))
                     for first in range(0, len(own), window):
                         piece = own[first:first + window]
-                        rows.append((doc_id, first, len(piece), zlib.crc32(piece.tobytes()), len(own)))
+                        rows.append((doc_id, first, len(piece), zlib.crc32(piece.tobytes()), len(own), *place))
                 columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *places).mapInArrow(
+        cut, PIECE + ", place bigint" * len(places))
 
 
 def combinations(classes: int) -> list[tuple[int, ...]]:
@@ -141,12 +151,55 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
 
     placed = numbered(pieces, "size", ["doc_id", "start", "ids_crc32"], "number").select(
         *pieces.columns, "number").mapInPandas(
-        place, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint")
+        place, f"{PIECE}, sequence_id bigint")
+    return with_offsets(placed)
+
+
+def with_offsets(placed: DataFrame) -> DataFrame:
+    """Add where each piece begins in its sequence."""
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
+def sequences_in_order(sizes: np.ndarray, classes: int) -> np.ndarray:
+    """The sequence of each piece, for pieces of these length classes in their
+    training order.  Sequences are numbered by their first piece."""
+    waiting = [np.flatnonzero(sizes == size) for size in range(classes + 1)]
+    taken, sequence, count = [0] * (classes + 1), np.zeros(len(sizes), dtype=np.int64), 0
+    for combo, times in pack_classes(np.bincount(sizes, minlength=classes + 1)[1:]):
+        for size in combo:
+            sequence[waiting[size][taken[size]:taken[size] + times]] = np.arange(count, count + times)
+            taken[size] += times
+        count += times
+    first = np.full(count, len(sizes))
+    np.minimum.at(first, sequence, np.arange(len(sizes)))
+    return np.argsort(np.argsort(first))[sequence]
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, order: str, window: int = WINDOW, end_id: int = END_ID,
+                  range_slots: int = RANGE_SLOTS) -> DataFrame:
+    """The columns of ``pack``, with sequences that follow the column
+    ``order``: each holds documents of one range of ``range_slots`` values."""
+    width = -(-window // CLASSES)
+
+    def pack_range(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("place", "doc_id", "start", "ids_crc32")])
+        sizes = -(-rows.column("length").to_numpy() // width)
+        sequence = sequences_in_order(sizes, -(-window // width))
+        return rows.drop_columns(["place"]).append_column("own_sequence", pa.array(sequence))
+
+    pieces = cut_pieces(docs, tokenizer, window, end_id, order).withColumn(
+        "range", F.floor(F.col("place") / range_slots))
+    packed = stored(pieces.groupBy("range").applyInArrow(
+        pack_range, f"{PIECE}, range bigint, own_sequence bigint"), "packed-ranges")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = packed.groupBy("range").agg((F.max("own_sequence") + 1).alias("sequences")).select(
+        "range", F.coalesce(F.sum("sequences").over(earlier), F.lit(0)).alias("base"))
+    return with_offsets(packed.join(F.broadcast(bases), "range").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("base") + F.col("own_sequence")).alias("sequence_id")))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the packed sequences."""
     return pack(documents(spark, data_dir), read_tokenizer())

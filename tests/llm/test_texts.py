@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 
 from tallyspark.llm.html_extract import extract_text, read_page
-from tallyspark.llm.mixing import earliest_deadline_first, in_mixed_order, mix_sources
-from tallyspark.llm.packing import pack, pack_classes
+from tallyspark.llm.mixing import earliest_deadline_first, in_mixed_order, mix_sources, with_slots
+from tallyspark.llm.packing import pack, pack_classes, pack_in_order
 from tallyspark.llm.quality_model import score_quality
 from tallyspark.llm.quality_rules import apply_quality_rules, keep_clean_documents
 from tallyspark.llm.storage import new_folder
@@ -118,6 +118,21 @@ def test_packing(docs, encoded):
     assert max(ends.values()) <= 2048
 
 
+def test_packed_sequences_follow_the_source_weights(spark):
+    rows = [(i, f"word{i} " * 60, "ab"[i % 2]) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    everything = Counter(tuple(r)[:5] for r in pack(docs, read_tokenizer()).collect())
+    for heavy, weights in (0, {"a": 9.0, "b": 1.0}), (1, {"a": 1.0, "b": 9.0}):
+        packed = pack_in_order(with_slots(docs, weights), read_tokenizer(), "slot", range_slots=10).collect()
+        assert Counter(tuple(r)[:5] for r in packed) == everything
+        ends = Counter()
+        for row in packed:
+            ends[row["sequence_id"]] += row["length"]
+        assert sorted(ends) == list(range(len(ends))) and max(ends.values()) <= 2048
+        early = [r["doc_id"] % 2 == heavy for r in packed if r["sequence_id"] < len(ends) // 4]
+        assert 0.8 < np.mean(early) < 1
+
+
 def test_packed_classes_use_up_the_histogram():
     histogram = np.random.default_rng(2).integers(0, 500, 128)
     left, waste = histogram.copy(), 0
