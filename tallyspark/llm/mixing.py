@@ -1,12 +1,13 @@
 """Interleaving the documents of several sources by target weights.
 
-Every source's documents form blocks.  A source with a share of ``a`` blocks
-in a period of ``p`` has its k-th block released at floor(k * p / a) and due
-at ceil((k + 1) * p / a); taking the released block with the earliest deadline
-at every slot keeps each source less than one block from its target at any
-time.  A period ends with all sources exactly on target, so one period is
-planned on the driver and repeated over the whole corpus.  When a source has
-run out, the others go on by their weights: each document appears once.
+Every source's documents form blocks, and a slot holds one block.  In the
+ideal order all sources flow at once, each at its exact weight, and a source
+that runs out leaves its share to the others by their weights.  A block may
+take a slot once its flow has begun; of those the block whose flow ends first
+is taken.  That keeps each source within one block of its exact target at any
+time, however long the order is.  The driver steps through the slots but keeps
+only the blocks used at the start of each period; the executors lay out the
+periods from there.  Each document appears once.
 
 Defined results: a null source is a source of its own; sources without a
 weight in a given table of weights raise an error; an empty table gives an
@@ -16,7 +17,10 @@ empty schedule; repeated rows each get their own place.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,47 +32,62 @@ PERIOD = 1_000
 TEMPERATURE = 0.7
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Positive whole numbers of blocks in about ``period``, by weight."""
-    total = sum(weights.values())
-    return {s: max(1, round(period * w / total)) for s, w in weights.items()}
+def take_turns(blocks: list[int], weights: list[float], used: list[int], start: int, length: int) -> list[int]:
+    """The source at each of ``length`` slots from ``start`` on.  ``used`` has
+    the blocks that each source has given before, and is brought up to date."""
+    sizes, rates = np.array(blocks, dtype=float), np.array(weights, dtype=float)
+    ends = sizes / rates
+    by_end = np.argsort(ends, kind="stable")
+    open_rates = np.append(np.cumsum(rates[by_end][::-1])[::-1][1:], 0.0)
+    ended_at = np.cumsum(sizes[by_end]) + ends[by_end] * open_rates  # the slot at which each source runs out
+    flow = np.interp(np.arange(start + 1, start + length + 1), [0.0, *ended_at], [0.0, *ends[by_end]])
+    waiting = [(used[s] / weights[s], s) for s in range(len(blocks)) if used[s] < blocks[s]]
+    heapq.heapify(waiting)
+    ready: list[tuple[float, int]] = []
+    turns = []
+    for now in (flow * (1 - 1e-12)).tolist():  # a flow that begins as the slot ends has not begun, whatever the rounding
+        while waiting and (waiting[0][0] < now or not ready):
+            source = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, ((used[source] + 1) / weights[source], source))
+        source = heapq.heappop(ready)[1]
+        turns.append(source)
+        used[source] += 1
+        if used[source] < blocks[source]:
+            heapq.heappush(waiting, (used[source] / weights[source], source))
+    return turns
 
 
 def earliest_deadline_first(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period."""
-    period = sum(shares.values())
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    waiting = [(0, s) for s in sorted(shares)]
-    ready: list[tuple[int, str]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        source = heapq.heappop(ready)[1]
-        slots[source].append(slot)
-        if len(slots[source]) < shares[source]:
-            heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+    """The slots of each source's blocks if its weight is their number."""
+    names, counts = list(shares), list(shares.values())
+    slots: dict[str, list[int]] = {s: [] for s in names}
+    for slot, source in enumerate(take_turns(counts, counts, [0] * len(names), 0, sum(counts))):
+        slots[names[source]].append(slot)
     return slots
 
 
-def plan(blocks: dict[str, int], weights: dict[str, float], period: int) -> list[tuple]:
-    """Rows (source, first block, end block, first slot, period length, slots).
+def planned_slots(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float], period: int) -> DataFrame:
+    """``_source, block, slot`` for every block of every source."""
+    names = sorted(blocks)
+    counts, rates, total = [blocks[s] for s in names], [float(weights[s]) for s in names], sum(blocks.values())
+    used, periods = [0] * len(names), []
+    for start in range(0, total, period):
+        periods.append((start, list(used)))
+        if start + period < total:
+            take_turns(counts, rates, used, start, period)
 
-    Whole periods are repeated while every source can fill its share; a source
-    that has less left gives its last blocks in one more, shorter period.
-    """
-    rows, used, start = [], dict.fromkeys(blocks, 0), 0
-    while left := {s: n - used[s] for s, n in blocks.items() if n > used[s]}:
-        shares = whole_shares({s: weights[s] for s in left}, period)
-        times = min(left[s] // shares[s] for s in left)
-        if not times:
-            shares, times = {s: min(shares[s], left[s]) for s in left}, 1
-        slots, length = earliest_deadline_first(shares), sum(shares.values())
-        for s, own in slots.items():
-            rows.append((s, used[s], used[s] + times * shares[s], start, length, own))
-            used[s] += times * shares[s]
-        start += times * length
-    return rows
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, before in zip(batch.column("start").to_pylist(), batch.column("used").to_pylist()):
+                given, rows = list(before), []
+                turns = take_turns(counts, rates, list(before), start, min(period, total - start))
+                for slot, source in enumerate(turns, start):
+                    rows.append((names[source], given[source], slot))
+                    given[source] += 1
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["_source", "block", "slot"])
+
+    return spark.createDataFrame(periods, "start bigint, used array<bigint>").mapInArrow(
+        lay_out, "_source string, block bigint, slot bigint")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS,
@@ -77,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
 
     Without ``weights``, a source's target weight is its number of documents
     to the power ``temperature``, which raises small sources.  One row for
-    each source passes through the driver.
+    each source, and one for each ``period`` slots, pass through the driver.
     """
     spark = docs.sparkSession
     rows = stored(docs.select("doc_id", "source", F.to_json(F.struct("source")).alias("_source")), "source-rows")
@@ -89,16 +108,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
         if missing := [s for s, w in named.items() if not w or w <= 0]:
             raise ValueError(f"no positive weight for the sources {missing}")
         targets = named
-    planned = spark.createDataFrame(
-        plan({s: -(-n // block_rows) for s, n in counts.items()}, targets, period),
-        "_source string, first bigint, end bigint, start bigint, length bigint, slots array<bigint>")
+    slots = planned_slots(spark, {s: -(-n // block_rows) for s, n in counts.items()}, targets, period)
     placed = numbered(rows, "_source", ["doc_id"], "source_row").withColumn(
         "block", F.floor(F.col("source_row") / block_rows))
-    turn = F.col("block") - F.col("first")
-    slot = (F.col("start") + F.floor(turn / F.size("slots")) * F.col("length")
-            + F.get("slots", (turn % F.size("slots")).cast("int")))
-    inside = (placed["_source"] == planned["_source"]) & F.col("block").between(F.col("first"), F.col("end") - 1)
-    return placed.join(planned, inside).select("doc_id", "source", "source_row", "block", slot.alias("slot"))
+    return placed.join(slots, ["_source", "block"]).select("doc_id", "source", "source_row", "block", "slot")
 
 
 def with_slots(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tallyspark.llm.html_extract import extract_text, read_page
-from tallyspark.llm.mixing import earliest_deadline_first, in_mixed_order, mix_sources, with_slots
+from tallyspark.llm.mixing import earliest_deadline_first, in_mixed_order, mix_sources, take_turns, with_slots
 from tallyspark.llm.packing import pack, pack_classes, pack_in_order
 from tallyspark.llm.quality_model import score_quality
 from tallyspark.llm.quality_rules import apply_quality_rules, keep_clean_documents
@@ -87,6 +87,24 @@ def test_sources_stay_within_one_block_of_their_share():
         assert np.abs(taken - np.arange(1001) * shares[source] / 1000).max() < 1
 
 
+def test_sources_keep_their_exact_weights_over_many_periods():
+    weights = [1 / 3, 0.0004, *(0.01 + 0.0031 * i ** 1.3 for i in range(18))]
+    slots = 60_000
+    used, turns = [0] * len(weights), []
+    for start in range(0, slots, 1_000):
+        turns += take_turns([slots] * len(weights), weights, used, start, 1_000)
+    for source, weight in enumerate(weights):
+        taken = np.cumsum(np.array(turns) == source)
+        assert np.abs(taken - np.arange(1, slots + 1) * weight / sum(weights)).max() < 1 + 1e-6
+
+
+def test_a_source_that_runs_out_leaves_its_turns_to_the_others():
+    turns = np.array(take_turns([100, 4_000, 2_000], [0.5, 0.3, 0.2], [0, 0, 0], 0, 6_100))
+    assert np.bincount(turns).tolist() == [100, 4_000, 2_000]
+    assert np.flatnonzero(turns == 0).max() < 202
+    assert abs((turns[:3_100] == 1).sum() - 0.6 * 3_000) <= 1
+
+
 def test_mixing_places_every_row_once(spark, docs):
     placed = mix_sources(docs, block_rows=2, period=20).collect()
     assert Counter(r["doc_id"] for r in placed) == Counter(r[0] for r in ROWS)
