@@ -11,7 +11,7 @@ import pytest
 
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.exact_dedup import drop_duplicates, find_duplicates
-from tallyspark.llm.line_dedup import near_duplicate_lines
+from tallyspark.llm.line_dedup import drop_repeated_lines, lines_of_documents, near_duplicate_lines
 from tallyspark.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyspark.llm.perfect_hash import PerfectHash
 from tallyspark.llm.repeated_passages import remove_repeats
@@ -133,6 +133,22 @@ def test_line_links(spark, edits):
     assert sorted(r["n_links"] for r in found.collect()) == want
 
 
+def test_every_document_line_has_its_links_and_repeats_can_be_dropped(spark):
+    rows = [(1, "the quick brown fox\n\nonly here"), (2, "the quick brown fax\nthe quick brown fox\nnew words"),
+            (2, "new words"), (3, None), (None, "only here"), (4, "the quick brown fox")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = lines_of_documents(docs, 2, 6).collect()
+    assert Counter((r["doc_id"], r["line_no"]) for r in found) == Counter(
+        (i, n) for i, text in rows for n, line in enumerate((text or "").split("\n")) if line)
+    ids = {(r["doc_id"], r["line_no"]): r["line_id"] for r in found}
+    assert ids[1, 0] == ids[2, 1] == ids[4, 0] != ids[2, 0]
+    assert {(r["line_id"], other) for r in found for other in r["linked_ids"] or []} == {
+        (ids[1, 0], ids[2, 0]), (ids[2, 0], ids[1, 0])}
+    left = Counter(tuple(r) for r in drop_repeated_lines(docs, 2, 6).collect())
+    assert left in [Counter([(1, rows[0][1]), (2, a), (2, b), (3, None), (None, ""), (4, "")])
+                    for a, b in [("new words", ""), ("", "new words")]]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for job in (find_duplicates, drop_duplicates, near_duplicates, drop_near_duplicates, remove_repeats, near_duplicate_lines):
