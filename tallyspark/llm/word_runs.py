@@ -8,10 +8,8 @@ colours tell where its words were last seen: a stretch of at least p words
 last seen p words earlier is a square, and squares of one period that begin
 at one place make up a run.
 
-The tree is known once the automaton is complete, so the path is kept as a
-link-cut tree keeps it, in preferred paths, but these are the fixed heavy
-paths: each holds its colours as a stack that a new word recolours from the
-top, and a word meets few of them.
+A link-cut tree holds the link tree, one preferred path for each colour, so
+that a word meets few of them however long its path is.
 
 Only stretches that can hold a run enter the automaton: in a run, every three
 words in a row stand in the text several times.
@@ -70,44 +68,74 @@ def suffix_automaton(words: list[int]) -> tuple[list[int], list[int], list[int]]
     return links, lengths, ends
 
 
-def heavy_paths(links: list[int], lengths: list[int]) -> list[int]:
-    """The top state of each state's path; a path follows the largest branch."""
-    order = np.argsort(lengths, kind="stable").tolist()
-    sizes, largest, heavy = [1] * len(links), [0] * len(links), [-1] * len(links)
-    for state in reversed(order[1:]):
-        above = links[state]
-        sizes[above] += sizes[state]
-        if sizes[state] > largest[above]:
-            largest[above], heavy[above] = sizes[state], state
-    tops = list(range(len(links)))
-    for state in order[1:]:
-        if heavy[links[state]] == state:
-            tops[state] = tops[links[state]]
-    return tops
+class LinkTree:
+    """The automaton's link tree as a link-cut tree: preferred paths, each a
+    splay tree ordered by depth, whose states were last seen at one word.
+
+    ``seen`` holds that word at the root of each splay tree.  State 0, the
+    root of the link tree, stands for "none".
+    """
+
+    def __init__(self, links: list[int]):
+        self.above = links
+        self.left, self.right, self.seen = [0] * len(links), [0] * len(links), [-1] * len(links)
+
+    def _splay(self, state: int) -> None:
+        """Make ``state`` the root of its splay tree."""
+        above, left, right = self.above, self.left, self.right
+        while (up := above[state]) and (left[up] == state or right[up] == state):
+            top = above[up]
+            inner = top and (left[top] == up or right[top] == up)
+            if inner:
+                self._rotate(up if (left[top] == up) == (left[up] == state) else state)
+            self._rotate(state)
+
+    def _rotate(self, state: int) -> None:
+        above, left, right, seen = self.above, self.left, self.right, self.seen
+        up = above[state]
+        top = above[up]
+        if left[up] == state:
+            left[up], right[state], moved = right[state], up, right[state]
+        else:
+            right[up], left[state], moved = left[state], up, left[state]
+        if moved:
+            above[moved] = up
+        above[up], above[state] = state, top
+        if left[top] == up:
+            left[top] = state
+        elif right[top] == up:
+            right[top] = state
+        else:
+            seen[state] = seen[up]
+
+    def access(self, state: int, word: int) -> list[tuple[int, int]]:
+        """Mark the path from ``state`` to the root as seen at ``word``; the
+        deepest state of each part of it, with the word it was last seen at."""
+        parts, deeper, at = [], 0, state
+        while at:
+            self._splay(at)
+            parts.append((at, self.seen[at]))
+            if self.right[at]:
+                self.seen[self.right[at]] = self.seen[at]
+            self.right[at] = deeper
+            deeper, at = at, self.above[at]
+        self._splay(state)
+        self.seen[state] = word
+        return parts
 
 
 def squares_to_runs(words: list[int]) -> dict[tuple[int, int], int]:
     """The last word of every run of two periods or more, by (start, period)."""
     links, lengths, ends = suffix_automaton(words)
-    tops = heavy_paths(links, lengths)
-    colours: list[list[tuple[int, int]]] = [[] for _ in links]
+    tree = LinkTree(links)
     runs: dict[tuple[int, int], int] = {}
     for end, state in enumerate(ends):
-        found: dict[int, int] = {}
-        while state > 0:
-            top, length = tops[state], lengths[state]
-            path, seen = colours[top], 0
-            while path and seen < length:
-                deepest, before = path[-1]
-                if deepest <= length:
-                    path.pop()
-                seen = min(deepest, length)
-                if end - before <= seen and found.get(end - before, 0) < seen:
-                    found[end - before] = seen
-            path.append((length, end))
-            state = links[top]
-        for period, length in found.items():
-            runs[end - length - period + 1, period] = end
+        nearest = end + 1
+        for deepest, before in tree.access(state, end):
+            period = end - before
+            if before >= 0 and period < nearest and period <= lengths[deepest]:
+                nearest = period
+                runs[end - lengths[deepest] - period + 1, period] = end
     return runs
 
 
