@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import graph as g
 from tallyspark.operators.lookup import attach_to_bounded
 from tallyspark.operators.ranking import top_k
-from tallyspark.landed import LandedTable
+from tallyspark.runs import add_run
 from tallyspark.session import output_dir
 from tallyspark.sources import heroes as src
 from tallyspark.sources.tables import read_table
@@ -47,17 +47,15 @@ def ingest_hero_graph(spark: SparkSession, data_dir: str,
     out_dir = out_dir or output_dir(spark, "hero_graph", source=data_dir)
     lines = read_table(spark, data_dir, "hero_graph_lines")
     parsed = src.parse_graph_lines(lines).persist()
-    graph = LandedTable(spark, f"{out_dir}/lines")
     try:
-        graph.write(parsed.filter(F.col("reason").isNull())
-                    .select("line_no", "hero_id", "neighbors"))
-        LandedTable(spark, f"{out_dir}/quarantine").write(
-            parsed.filter(F.col("reason").isNotNull())
-            .select("line_no", F.col("value").alias("raw"), "reason"))
+        graph = add_run(parsed.filter(F.col("reason").isNull()).select("line_no", "hero_id", "neighbors"),
+                        f"{out_dir}/lines")
+        add_run(parsed.filter(F.col("reason").isNotNull())
+                .select("line_no", F.col("value").alias("raw"), "reason"), f"{out_dir}/quarantine")
     finally:
         parsed.unpersist()
-    landed = graph.read("line_no bigint, hero_id bigint, neighbors array<bigint>")
-    LandedTable(spark, f"{out_dir}/edges").write(src.edges_of(landed))
+    landed = spark.read.schema("line_no bigint, hero_id bigint, neighbors array<bigint>").parquet(graph)
+    add_run(src.edges_of(landed), f"{out_dir}/edges")
     return landed
 
 
@@ -193,10 +191,9 @@ def undirected_hero_edges(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the distinct unordered co-appearance pairs (self-loops dropped)
     for reuse and return the written table."""
-    root = out_dir or output_dir(spark, "undirected_hero_edges", source=data_dir)
-    table = LandedTable(spark, root)
-    table.write(undirected_edges_of(spark, data_dir))
-    return table.read("hero_a bigint, hero_b bigint, mentions bigint")
+    written = add_run(undirected_edges_of(spark, data_dir),
+                      out_dir or output_dir(spark, "undirected_hero_edges", source=data_dir))
+    return spark.read.schema("hero_a bigint, hero_b bigint, mentions bigint").parquet(written)
 
 
 def reciprocal_hero_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

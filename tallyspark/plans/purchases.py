@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.landed import LandedTable
+from tallyspark.runs import add_run
 from tallyspark.operators.ranking import top_k, top_k_per_group
 from tallyspark.operators.scan import Scan, ordered_scan
 from tallyspark.operators.similarity import both_sides, co_rating_pairs
@@ -117,8 +117,8 @@ def purchase_repeat_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     marked = with_line_before(read_table(spark, data_dir, "purchase_file_lines"))
     good = src.parse_purchases(marked).filter(F.col("reason").isNull()).withColumn(
         "repeated", F.coalesce(F.col("value") == F.col("before"), F.lit(False)))
-    LandedTable(spark, out_dir or output_dir(spark, "purchase-repeats", source=data_dir)).write(
-        good.filter("repeated").select("line_no", "value"))
+    add_run(good.filter("repeated").select("line_no", "value"),
+            out_dir or output_dir(spark, "purchase-repeats", source=data_dir))
     repeats = F.count_if("repeated")
     amount = F.coalesce(F.sum(F.when(F.col("repeated"), F.col("amount"))), F.lit(0)).cast(MONEY)
     return good.groupBy("customer_id").agg(

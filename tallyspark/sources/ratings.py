@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import utc_month
-from tallyspark.landed import LandedTable
+from tallyspark.runs import add_run, newest_rows
 from tallyspark.sources.tables import read_table
 
 RATING_COLUMNS = ["line_no", "user_id", "movie_id", "rating", "rated_at"]
@@ -54,19 +54,17 @@ def land_ratings(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Land valid lines partitioned by ``year_month`` and bad lines with
     their reason.
 
-    Each run is written beside the earlier ones and committed; a month
-    written by this run replaces that month of earlier runs, other months
-    stay, so rerunning over the same input leaves the table unchanged and
-    never duplicates a month.  Rows are range partitioned on (month, line)
+    A month written by this run replaces that month of earlier runs, and
+    other months stay, so rerunning over the same input leaves the table
+    unchanged and never duplicates a month.  Rows are range partitioned on (month, line)
     before the write: a busy month spreads over many tasks, and each task
     writes files for only one or two months.
     """
     spark = raw.sparkSession
     valid = with_year_month(valid_ratings_of(raw))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    LandedTable(spark, table_dir).write(
-        valid.repartitionByRange(parts, "year_month", "line_no"), partition_by="year_month")
-    LandedTable(spark, quarantine_dir).write(quarantined_ratings(raw))
+    add_run(valid.repartitionByRange(parts, "year_month", "line_no"), table_dir, ("year_month",))
+    add_run(quarantined_ratings(raw), quarantine_dir)
 
 
 LANDED_SCHEMA = ("line_no bigint, user_id bigint, movie_id bigint, rating int, "
@@ -74,8 +72,8 @@ LANDED_SCHEMA = ("line_no bigint, user_id bigint, movie_id bigint, rating int, "
 
 
 def read_landed_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The landed ratings table: each month from the latest run that wrote it."""
-    return LandedTable(spark, table_dir).read(LANDED_SCHEMA, partition_column="year_month")
+    """The landed ratings table: each month from the newest run that wrote it."""
+    return newest_rows(spark, table_dir, LANDED_SCHEMA, "year_month")
 
 
 def ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
