@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import graph as g
 from tallyspark.operators.lookup import attach_to_bounded
+from tallyspark.operators.network import core_numbers, pairs_within
 from tallyspark.operators.ranking import top_k
 from tallyspark.runs import add_run
 from tallyspark.session import output_dir
@@ -280,6 +281,28 @@ def hero_two_hop_reach_approx(spark: SparkSession, data_dir: str,
                      - F.coalesce("self", F.lit(0))).cast("bigint").alias("reach_est")))
 
 
+def hero_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each hero sits in the core of the undirected network, with
+    its number of distinct neighbours; 0 for heroes without any."""
+    graph = graph_of(spark, data_dir)
+    cores = core_numbers(g.undirected_pairs(src.edges_of(graph)))
+    heroes = src.graph_heroes(graph).withColumnRenamed("hero_id", "node")
+    return heroes.join(cores, "node", "left").select(
+        F.col("node").alias("hero_id"), F.coalesce("core", F.lit(0)).cast("int").alias("core"),
+        F.coalesce("neighbors", F.lit(0)).cast("bigint").alias("neighbors"))
+
+
+def separation_curve_approx(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """How many ordered pairs of heroes lie within 1, 2, ... ``max_depth``
+    hops along directed edges, and their share of all pairs."""
+    graph = graph_of(spark, data_dir)
+    heroes = src.graph_heroes(graph).withColumnRenamed("hero_id", "node")
+    count = heroes.count()
+    found = pairs_within(heroes, src.edges_of(graph), max_depth)
+    rows = [(hops, int(pairs), pairs / max(count * (count - 1), 1)) for hops, pairs in enumerate(found, 1)]
+    return spark.createDataFrame(rows, "hops int, pairs_est bigint, share_est double")
+
+
 def hero_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heroes in the graph or the names file: which side has them, the
     name and the out-degree (0 when heading no line)."""
