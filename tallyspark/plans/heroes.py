@@ -331,9 +331,8 @@ edges AS (SELECT hero_id AS src, unnest(neighbors) AS dst FROM graph)"""
 NAMES_CTE = r"""named AS (
   SELECT line_no, CAST(regexp_extract(value, '^(-?[0-9]+)\s+"(.*)"$', 1) AS BIGINT) AS hero_id,
          rtrim(regexp_extract(value, '^(-?[0-9]+)\s+"(.*)"$', 2)) AS name
-  FROM hero_name_lines WHERE regexp_full_match(value, '(-?[0-9]+)\s+"(.*)"')),
-names AS (SELECT hero_id, arg_min(name, line_no) AS name FROM named WHERE name <> ''
-          GROUP BY hero_id)"""
+  FROM hero_name_lines WHERE regexp_full_match(value, '(-?[0-9]+)\s+"(.+)"')),
+names AS (SELECT hero_id, arg_min(name, line_no) AS name FROM named GROUP BY hero_id)"""
 
 INGEST_HERO_GRAPH_SQL = f"WITH {GRAPH_CTE} SELECT line_no, hero_id, neighbors FROM graph"
 INGEST_HERO_NAMES_SQL = f"WITH {NAMES_CTE} SELECT hero_id, name FROM names"
@@ -423,8 +422,8 @@ HERO_NAME_CONFLICTS_SQL = r"""
 WITH named AS (
   SELECT line_no, CAST(regexp_extract(value, '^(-?[0-9]+)\s+"(.*)"$', 1) AS BIGINT) AS hero_id,
          rtrim(regexp_extract(value, '^(-?[0-9]+)\s+"(.*)"$', 2)) AS name
-  FROM hero_name_lines WHERE regexp_full_match(value, '(-?[0-9]+)\s+"(.*)"')),
-kept AS (SELECT * FROM named WHERE name <> ''),
+  FROM hero_name_lines WHERE regexp_full_match(value, '(-?[0-9]+)\s+"(.+)"')),
+kept AS (SELECT * FROM named),
 per_id AS (SELECT hero_id, arg_min(name, line_no) AS name, count(*) AS n_lines,
                   count(DISTINCT name) AS n_names FROM kept GROUP BY hero_id)
 SELECT p.hero_id, p.name, p.n_lines, p.n_names,

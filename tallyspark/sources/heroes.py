@@ -61,16 +61,19 @@ def graph_heroes(graph: DataFrame) -> DataFrame:
 
 
 def parse_name_lines(lines: DataFrame) -> DataFrame:
-    """``line_no, value, hero_id, name, reason`` for every name line."""
+    """``line_no, value, hero_id, name, reason`` for every name line.  A name
+    of white space only is the empty name; nothing between the quotes is no
+    name at all."""
     matched = F.col("value").rlike(NAME_LINE)
     hero_id = F.regexp_extract("value", NAME_LINE, 1).try_cast("bigint")
-    name = F.regexp_replace(F.regexp_extract("value", NAME_LINE, 2), r"\s+\z", "")
+    quoted = F.regexp_extract("value", NAME_LINE, 2)
+    name = F.regexp_replace(quoted, r"\s+\z", "")
     parsed = lines.select("line_no", "value",
                           F.when(matched, hero_id).alias("hero_id"),
                           F.when(matched, name).alias("name"))
     reason = (F.when(~F.col("value").rlike(NAME_LINE), F.lit("not_id_and_quoted_name"))
               .when(F.col("hero_id").isNull(), F.lit("bad_id"))
-              .when(F.col("name") == "", F.lit("empty_name")))
+              .when(quoted == "", F.lit("nothing_quoted")))
     return parsed.withColumn("reason", reason)
 
 

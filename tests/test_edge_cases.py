@@ -69,13 +69,13 @@ def test_word_counts(spark, tmp_path):
 def test_hero_parsers(spark, tmp_path):
     d = _folder(tmp_path,
                 hero_name_lines=_numbered(['1 "ALPHA "', '2 "BETA"', '2 "LATER"', "3 no quotes",
-                                           '4 ""']),
+                                           '4 ""', '5 "  "', '5 "LATE"', '6 " X\t "']),
                 hero_graph_lines=_numbered(["1 2 ", "1 3", "2 1 4", "3 1 4 4 ", "4 5", "6",
                                             "7 x 2"]))
     assert sorted(tuple(r) for r in heroes.ingest_hero_names(spark, d).collect()) == [
-        (1, "ALPHA"), (2, "BETA")]
+        (1, "ALPHA"), (2, "BETA"), (5, ""), (6, " X")]
     assert [tuple(r) for r in heroes.most_popular_heroes(spark, d, k=5).collect()] == [
-        (1, 3, None, 3), (2, 1, "ALPHA", 2), (3, 2, "BETA", 2), (4, 4, None, 1), (5, 6, None, 0)]
+        (1, 3, None, 3), (2, 1, "ALPHA", 2), (3, 2, "BETA", 2), (4, 4, None, 1), (5, 6, " X", 0)]
     dist = sorted(tuple(r) for r in heroes.bfs_distances(spark, d, source=1).collect())
     assert dist == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 3)]
 
