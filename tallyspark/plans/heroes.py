@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import graph as g
 from tallyspark.operators.lookup import attach_to_bounded
-from tallyspark.operators.network import core_numbers, pairs_within
+from tallyspark.operators.network import core_numbers, pairs_within, path_dependencies
 from tallyspark.operators.ranking import top_k
 from tallyspark.runs import add_run
 from tallyspark.session import output_dir
@@ -303,6 +303,22 @@ def separation_curve_approx(spark: SparkSession, data_dir: str, max_depth: int =
     return spark.createDataFrame(rows, "hops int, pairs_est bigint, share_est double")
 
 
+def hero_betweenness_approx(spark: SparkSession, data_dir: str, max_sources: int = 400) -> DataFrame:
+    """Share of all shortest directed connections that run through each hero.
+
+    Estimated from the paths that start at ``max_sources`` heroes, drawn by a
+    hash of their ids, and exact when there are no more heroes than that.
+    """
+    graph = graph_of(spark, data_dir)
+    heroes = src.graph_heroes(graph).withColumnRenamed("hero_id", "node").checkpoint()
+    count = heroes.count()
+    edges = src.edges_of(graph).filter("src != dst").distinct()
+    passing = path_dependencies(edges, heroes.orderBy(F.xxhash64("node"), "node").limit(max_sources))
+    scale = count / max(min(max_sources, count), 1) / max((count - 1) * (count - 2), 1)
+    return heroes.join(passing, "node", "left").select(
+        F.col("node").alias("hero_id"), (F.coalesce("dependency", F.lit(0.0)) * scale).alias("betweenness"))
+
+
 def hero_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heroes in the graph or the names file: which side has them, the
     name and the out-degree (0 when heading no line)."""

@@ -88,3 +88,42 @@ def test_a_hub_with_half_of_the_edges_is_spread(spark):
     start = spark.createDataFrame([(0, 0)], "node bigint, nearest bigint")
     first = bfs(table, start, 1)
     assert first.count() == 4001
+
+
+def betweenness(nodes, edges):
+    """Share of shortest paths through each node, one source at a time."""
+    near = {n: {b for a, b in edges if a == n and b != n} for n in nodes}
+    out = dict.fromkeys(nodes, 0.0)
+    for source in nodes:
+        paths, levels, seen = {source: 1}, [[source]], {source}
+        while levels[-1]:
+            reached = []
+            for node in levels[-1]:
+                for other in near[node] - seen:
+                    if other not in paths:
+                        reached.append(other)
+                    paths[other] = paths.get(other, 0) + paths[node]
+            seen.update(reached)
+            levels.append(reached)
+        behind = dict.fromkeys(paths, 0.0)
+        for level, further in zip(levels[-2::-1], levels[::-1]):
+            further = set(further)
+            for node in level:
+                behind[node] = sum(paths[node] / paths[o] * (1 + behind[o]) for o in near[node] & further)
+                if node != source:
+                    out[node] += behind[node]
+    scale = max((len(nodes) - 1) * (len(nodes) - 2), 1)
+    return {node: value / scale for node, value in out.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_betweenness(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    edges, nodes = hero_edges(data_dir)
+    want = betweenness(nodes, set(edges))
+    got = {r["hero_id"]: r["betweenness"] for r in h.hero_betweenness_approx(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    if len(nodes) <= 400:
+        assert all(abs(got[n] - want[n]) < 1e-9 for n in nodes)
+    assert max(abs(got[n] - want[n]) for n in nodes) < 0.01
+    assert abs(sum(got.values()) / sum(want.values()) - 1) < 0.03
