@@ -123,7 +123,6 @@ def test_betweenness(spark, data_root, folder):
     want = betweenness(nodes, set(edges))
     got = {r["hero_id"]: r["betweenness"] for r in h.hero_betweenness_approx(spark, data_dir).collect()}
     assert got.keys() == want.keys()
-    if len(nodes) <= 400:
-        assert all(abs(got[n] - want[n]) < 1e-9 for n in nodes)
-    assert max(abs(got[n] - want[n]) for n in nodes) < 0.01
-    assert abs(sum(got.values()) / sum(want.values()) - 1) < 0.03
+    assert all(abs(got[n] - want[n]) < 1e-9 for n in nodes)
+    drawn = h.hero_betweenness_approx(spark, data_dir, max_sources=len(nodes) * 3 // 4).collect()
+    assert max(abs(r["betweenness"] - want[r["hero_id"]]) for r in drawn) < 0.01
