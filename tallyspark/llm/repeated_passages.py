@@ -188,4 +188,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without its repeated passages."""
     return remove_repeats(documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.length("kept").cast("bigint").alias("n_kept"))
