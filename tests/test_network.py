@@ -124,5 +124,7 @@ def test_betweenness(spark, data_root, folder):
     got = {r["hero_id"]: r["betweenness"] for r in h.hero_betweenness_approx(spark, data_dir).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[n] - want[n]) < 1e-9 for n in nodes)
-    drawn = h.hero_betweenness_approx(spark, data_dir, max_sources=len(nodes) * 3 // 4).collect()
-    assert max(abs(r["betweenness"] - want[r["hero_id"]]) for r in drawn) < 0.01
+    starts = len(nodes) * 3 // 4
+    drawn = h.hero_betweenness_approx(spark, data_dir, max_sources=starts).collect()
+    error = 0.13 * (1 / starts - 1 / len(nodes)) ** 0.5  # 0.13: how much one start differs from another
+    assert max(abs(r["betweenness"] - want[r["hero_id"]]) for r in drawn) < 4 * error
