@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from tallyspark.llm.line_dedup import drop_repeated_lines, lines_of_documents, n
 from tallyspark.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyspark.llm.perfect_hash import PerfectHash
 from tallyspark.llm.repeated_passages import remove_repeats
-from tests.llm.corpora import SCHEMA, odd_corpus
+from tests.llm.corpora import SCHEMA, odd_corpus, prose
 
 ROWS = odd_corpus()
 
@@ -123,33 +125,96 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_line_links(spark, edits):
-    lines = ["the quick brown fox", "the quick brown fax", "the quick browm fax", "he quick brown fox", "thee quick brown fox",
-             "something else here", "something else there", "short", "shore", "", None, "the quick brown fox\nthe quick brown fox"]
-    found = near_duplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"), edits, 6)
-    distinct = sorted({x for line in lines if line for x in line.split("\n") if x})
-    want = sorted(sum(a != b and min(len(a), len(b)) >= 6 and distance(a, b) <= edits for b in distinct) for a in distinct)
-    assert sorted(r["n_links"] for r in found.collect()) == want
-
-
-def test_every_document_line_has_its_links_and_repeats_can_be_dropped(spark):
-    rows = [(1, "the quick brown fox\n\nonly here"), (2, "the quick brown fax\nthe quick brown fox\nnew words"),
-            (2, "new words"), (3, None), (None, "only here"), (4, "the quick brown fox")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    found = lines_of_documents(docs, 2, 6).collect()
+def allowed(a, b):
+    short = min(len(a), len(b))
+    return 0 if short < 10 else 1 if short < 15 else max(2, min(20, short // 20))
+
+
+def linked_classes(lines):
+    """Each line's class by brute force, with the links between lines."""
+    group, links = {line: line for line in lines}, []
+    for a, b in combinations(lines, 2):
+        if abs(len(a) - len(b)) <= allowed(a, b) and distance(a, b) <= allowed(a, b):
+            links.append((a, b))
+            old, new = group[a], group[b]
+            group = {line: new if g == old else g for line, g in group.items()}
+    return group, links
+
+
+def line_ids(spark, lines):
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").selectExpr("line", "xxhash64(line) id").collect()
+    return {r["line"]: r["id"] for r in rows}
+
+
+def edited(rng, line, edits):
+    """``line`` with some characters changed, removed or added."""
+    for _ in range(edits):
+        at, kind = rng.randrange(len(line)), rng.random()
+        line = line[:at] + (rng.choice("xyz") if kind < 2 / 3 else "") + line[at + (kind > 1 / 3):]
+    return line
+
+
+def test_short_line_links_are_all_found(spark):
+    rng = random.Random(3)
+    lines = ["(c) 2019 Example", "(c) 2020 Example", "something else here", "something else there", "short", "shore"]
+    for chars in [10, 11, 14, 15, 16, 17, 30, 45, 57, 58, 59] * 3:
+        line = prose(rng, 20)[:chars].replace(" ", "-")
+        lines += [line, edited(rng, line, 1), edited(rng, line, 2)]
+    lines = sorted(line for line in set(lines) if len(line) < 60)
+    group, _ = linked_classes(lines)
+    found = near_duplicate_lines(spark.createDataFrame(list(enumerate([*lines, "", None])), "doc_id bigint, text string"))
+    ids, sizes = line_ids(spark, lines), Counter(group.values())
+    first = {g: min(lines.index(line) for line in lines if group[line] == g) for g in sizes}
+    assert {(r["line_id"], r["class_id"], r["n_links"], r["kept"]) for r in found.collect()} == {
+        (ids[line], ids[lines[first[g]]], sizes[g] - 1, lines[first[g]] == line) for line, g in group.items()}
+
+
+def test_recall_of_line_links_up_to_400_characters(spark):
+    rng, lines = random.Random(5), []
+    for chars in range(10, 401, 5):
+        line = prose(rng, 120)[:chars]
+        words = line.split(" ")
+        words[rng.randrange(len(words))] = "other"
+        lines += [line, " ".join(words), edited(rng, line, rng.randint(1, max(2, chars // 20)))]
+    lines = sorted(set(lines))
+    group, links = linked_classes(lines)
+    ids = line_ids(spark, lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    classes = {r["line_id"]: r["class_id"] for r in near_duplicate_lines(docs).collect()}
+    assert len(links) > 100
+    assert sum(classes[ids[a]] == classes[ids[b]] for a, b in links) >= 0.9 * len(links)
+    together = defaultdict(set)
+    for line in lines:
+        together[classes[ids[line]]].add(group[line])
+    assert all(len(groups) == 1 for groups in together.values())
+
+
+def test_a_chain_of_lines_under_one_segment_is_one_class(spark):
+    start = "all of these lines begin with the same words and then go on as "
+    lines = [start + "a" * i + "b" * (30 - i) for i in range(31)]
+    found = near_duplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
+    assert {(r["n_links"], r["kept"]) for r in found} == {(30, True), (30, False)}
+    assert sum(r["kept"] for r in found) == 1
+
+
+def test_every_document_line_has_its_class_and_repeats_can_be_dropped(spark):
+    rows = [(1, "the quick brown fox\n\nonly here", 7), (2, "the quick brown fax\nthe quick brown fox\nnew words", 8),
+            (2, "new words", 8), (3, None, 9), (None, "only here", 9), (4, "the quick brown fox", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row int")
+    found = lines_of_documents(docs).collect()
     assert Counter((r["doc_id"], r["line_no"]) for r in found) == Counter(
-        (i, n) for i, text in rows for n, line in enumerate((text or "").split("\n")) if line)
-    ids = {(r["doc_id"], r["line_no"]): r["line_id"] for r in found}
-    assert ids[1, 0] == ids[2, 1] == ids[4, 0] != ids[2, 0]
-    assert {(r["line_id"], other) for r in found for other in r["linked_ids"] or []} == {
-        (ids[1, 0], ids[2, 0]), (ids[2, 0], ids[1, 0])}
-    left = Counter(tuple(r) for r in drop_repeated_lines(docs, 2, 6).collect())
-    assert left in [Counter([(1, rows[0][1]), (2, a), (2, b), (3, None), (None, ""), (4, "")])
+        (i, n) for i, text, _ in rows for n, line in enumerate((text or "").split("\n")) if line)
+    own = {(r["doc_id"], r["line_no"]): r for r in found}
+    assert own[1, 0]["line_id"] == own[2, 1]["line_id"] == own[4, 0]["line_id"] != own[2, 0]["line_id"]
+    assert own[1, 0]["class_id"] == own[2, 0]["class_id"] == own[1, 0]["line_id"]
+    assert [own[at]["kept"] for at in [(1, 0), (2, 0), (2, 1), (4, 0)]] == [True, False, False, False]
+    left = Counter(tuple(r) for r in drop_repeated_lines(docs).collect())
+    assert left in [Counter([(1, rows[0][1], 7), (2, a, 8), (2, b, 8), (3, None, 9), (None, "", 9), (4, "", None)])
                     for a, b in [("new words", ""), ("", "new words")]]
 
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    for job in (find_duplicates, drop_duplicates, near_duplicates, drop_near_duplicates, remove_repeats, near_duplicate_lines):
+    for job in (find_duplicates, drop_duplicates, near_duplicates, drop_near_duplicates, remove_repeats,
+                near_duplicate_lines, lines_of_documents, drop_repeated_lines):
         assert job(empty).count() == 0
