@@ -1,7 +1,9 @@
 """Streaming jobs over the ratings log.
 
 The log is read with ``readStream`` from a folder (or file) of Parquet
-files in arrival order; ``max_files_per_trigger`` sets the batch size.
+files in arrival order.  A batch takes up to BATCH_BYTES of them, so a table
+of many small files is not paid for file by file; ``max_files_per_trigger``
+sets a number of files instead.
 Every query keeps its progress and state in a checkpoint folder, so a
 stopped query restarts where it left off without losing or repeating
 lines.  Each ``run_*`` function runs a query until the input available at
@@ -24,19 +26,20 @@ from tallyspark.sources.tables import SCHEMAS
 from tallyspark.streaming.sinks import VersionedTable
 
 RATINGS_SCHEMA = SCHEMAS["movie_ratings"]
+BATCH_BYTES = 1 << 30
 
 
 def file_stream(spark: SparkSession, source: tuple[str, str], schema: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files, or folders of files, in folder ``source[0]``
     whose names match the glob ``source[1]``, oldest first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(posixpath.join(*source)))
+    size = (("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None
+            else ("maxFilesPerTrigger", max_files_per_trigger))
+    return spark.readStream.schema(schema).option(*size).parquet(posixpath.join(*source))
 
 
 def ratings_stream(spark: SparkSession, source: tuple[str, str],
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The ratings log files of ``source`` as a stream of valid lines."""
     return file_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger).filter(
         is_valid_rating())
@@ -64,7 +67,7 @@ DAILY_COUNTS_SCHEMA = "day date, rating int, n bigint"
 
 
 def start_daily_rating_counts(spark: SparkSession, source: tuple[str, str], sink: str, checkpoint: str,
-                              max_files_per_trigger: int = 1, available_now: bool = True):
+                              max_files_per_trigger: int | None = None, available_now: bool = True):
     """Count valid lines per (UTC day, star).  No watermark: late lines are
     never dropped.  The complete result (days x stars rows) replaces the
     sink table after each batch."""

@@ -107,3 +107,13 @@ def test_streams_read_a_table_of_several_part_files(spark, sf_small, tmp_path):
     table.repartition(4).write.parquet(str(tmp_path / "movie_ratings.parquet"))
     streamed = sorted(tuple(r)[:2] for r in stream_movie_counts(spark, str(tmp_path)).collect())
     assert streamed and streamed == sorted(tuple(r)[:2] for r in movie_popularity(spark, sf_small).collect())
+
+
+@pytest.mark.parametrize("start,table", [
+    (sr.start_daily_rating_counts, "movie_ratings")])
+def test_small_files_share_a_batch(spark, sf_small, tmp_path, start, table):
+    rows = spark.read.parquet(os.path.join(sf_small, f"{table}.parquet"))
+    rows.repartition(4).write.parquet(str(tmp_path / f"{table}.parquet"))
+    query = start(spark, sr.table_source(str(tmp_path), table), str(tmp_path / "sink"), str(tmp_path / "chk"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [rows.count()]
