@@ -189,7 +189,7 @@ def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- hourly event-time counts with a watermark -------------------------------
 
 def start_hourly_counts(spark: SparkSession, source: tuple[str, str], sink: str, checkpoint: str,
-                        delay: str = "6 hours", max_files_per_trigger: int = 1,
+                        delay: str = "6 hours", max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Valid lines per event-time hour.  Lines older than the watermark
     (the latest event time seen minus ``delay``) are dropped; an hour is
