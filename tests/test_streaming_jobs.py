@@ -113,7 +113,8 @@ def test_streams_read_a_table_of_several_part_files(spark, sf_small, tmp_path):
     (sr.start_daily_rating_counts, "movie_ratings"),
     (sr.start_dedupe_ratings, "movie_ratings"),
     (sr.start_movie_counts, "movie_ratings"),
-    (sr.start_hourly_counts, "movie_ratings")])
+    (sr.start_hourly_counts, "movie_ratings"),
+    (sp.start_purchase_totals, "purchase_lines")])
 def test_small_files_share_a_batch(spark, sf_small, tmp_path, start, table):
     rows = spark.read.parquet(os.path.join(sf_small, f"{table}.parquet"))
     rows.repartition(4).write.parquet(str(tmp_path / f"{table}.parquet"))
