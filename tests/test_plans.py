@@ -52,4 +52,7 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
 
 
 def test_pairs_use_a_shuffled_merge_join(spark, sf_small):
-    assert "SortMergeJoin" in plan_of(similarity.movie_similarity(spark, sf_small))
+    # The lines are shuffled and meet in their task; the pairs never are.
+    plan = plan_of(similarity.movie_similarity(spark, sf_small))
+    assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(cell" in plan
+    assert "hashpartitioning(item_a" not in plan and "BroadcastHashJoin" not in plan
