@@ -94,14 +94,23 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_of(ratings: DataFrame) -> DataFrame:
-    """Per-user lines, distinct movies, mean rating, time range, active days."""
-    return ratings.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("movie_id").alias("movies"),
-        F.avg("rating").alias("mean_rating"),
-        F.min("rated_at").alias("first_at"),
-        F.max("rated_at").alias("last_at"),
-        F.countDistinct(utc_date(F.col("rated_at"))).alias("active_days"))
+    """Per-user lines, distinct movies, mean rating, time range, active days.
+
+    Movies and days are counted apart: distinct counts of two columns in one
+    pass would hold the keys of both in the memory of a task.
+    """
+    by_movie = ratings.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"),
+        F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"))
+    by_day = ratings.select("user_id", utc_date(F.col("rated_at")).alias("day")).distinct()
+    movies = by_movie.groupBy("user_id").agg(
+        F.sum("n").alias("n"), F.count("movie_id").alias("movies"), F.sum("total").alias("total"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    days = by_day.groupBy("user_id").agg(F.count("day").alias("active_days"))
+    return movies.unionByName(days, allowMissingColumns=True).groupBy("user_id").agg(
+        F.sum("n").alias("n"), F.sum("movies").alias("movies"), (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+        F.sum("active_days").alias("active_days"))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,8 @@ def test_pairs_use_a_shuffled_merge_join(spark, sf_small):
     plan = plan_of(similarity.movie_similarity(spark, sf_small))
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(cell" in plan
     assert "hashpartitioning(item_a" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_user_activity_counts_movies_and_days_apart(spark, sf_small):
+    # Two distinct counts in one pass would expand each line in its task.
+    assert "Expand" not in plan_of(ratings.user_activity(spark, sf_small))
