@@ -19,6 +19,23 @@ MART_SCHEMA = ("line_no bigint, user_id bigint, movie_id bigint, rating int, rat
                "title string, genres array<string>, release_year int, gender string, occupation string, age_band string")
 
 
+def described_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct rating event with what is known about its viewer and
+    movie, spread by month and line.
+
+    Titles are joined last and genres travel as one text, so that the events
+    are still short whenever they are shuffled.
+    """
+    movies = catalogue.movie_details(read_table(spark, data_dir, "movie_lines")).withColumn(
+        "genres", F.nullif(F.array_join("genres", "|"), F.lit("")))
+    viewers = normalised_profiles(read_table(spark, data_dir, "viewer_profiles")).select(
+        "user_id", "gender", "occupation", "age_band")
+    events = with_year_month(dedupe_ratings(spark, data_dir).drop("copies"))
+    rows = events.join(viewers, "user_id", "left").join(movies, "movie_id", "left").repartitionByRange(
+        shuffle_partitions(spark), "year_month", "line_no")
+    return rows.withColumn("genres", F.coalesce(F.split("genres", r"\|"), F.array().cast("array<string>")))
+
+
 def ratings_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row for each distinct rating event with its movie's title, genres
     and release year and its viewer's gender, occupation and age band,
@@ -30,15 +47,8 @@ def ratings_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     A rerun replaces the months it writes.
     """
     folder = out_dir or output_dir(spark, "ratings_mart", source=data_dir)
-    movies = catalogue.movie_details(read_table(spark, data_dir, "movie_lines"))
-    viewers = normalised_profiles(read_table(spark, data_dir, "viewer_profiles")).select(
-        "user_id", "gender", "occupation", "age_band")
-    events = with_year_month(dedupe_ratings(spark, data_dir).drop("copies"))
-    rows = (events.join(movies, "movie_id", "left").join(viewers, "user_id", "left")
-            .withColumn("genres", F.coalesce("genres", F.array().cast("array<string>"))))
     columns = [field.split()[0] for field in MART_SCHEMA.split(", ")]
-    add_run(rows.select(columns).repartitionByRange(shuffle_partitions(spark), "year_month", "line_no"),
-            folder, ("year_month",))
+    add_run(described_events(spark, data_dir).select(columns), folder, ("year_month",))
     return newest_rows(spark, folder, MART_SCHEMA, "year_month").select(columns)
 
 
