@@ -9,7 +9,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tallyspark.plans import heroes, people, purchases, ratings, similarity, splits, words
+from tallyspark.operators import splits as split_ops
+from tallyspark.plans import heroes, mart, people, purchases, ratings, similarity, splits, words
 
 
 def plan_of(df) -> str:
@@ -61,3 +62,22 @@ def test_pairs_use_a_shuffled_merge_join(spark, sf_small):
 def test_user_activity_counts_movies_and_days_apart(spark, sf_small):
     # Two distinct counts in one pass would expand each line in its task.
     assert "Expand" not in plan_of(ratings.user_activity(spark, sf_small))
+
+
+def test_events_meet_viewers_before_they_have_titles(spark, sf_small):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = plan_of(mart.described_events(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    by_user = [node for node in plan.split("\n\n") if "hashpartitioning(user_id" in node]
+    assert by_user and not any("title" in node for node in by_user)
+
+
+def test_fold_files_shuffle_each_line_once(spark, sf_small, tmp_path, monkeypatch):
+    plans, add_run = [], split_ops.add_run
+    monkeypatch.setattr(split_ops, "add_run", lambda df, *args, **options: plans.append(plan_of(df)) or add_run(
+        df, *args, **options))
+    splits.write_kfold_files(spark, sf_small, str(tmp_path / "folds"))
+    assert 0 < plans[0].index("Generate") < plans[0].index("Exchange")  # folds are made after the shuffle
