@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tallyspark.operators.graph import SpreadEdges, bfs
-from tallyspark.operators.network import core_numbers, pairs_within
+from tallyspark.operators.network import core_numbers, pairs_within, path_dependencies
 from tallyspark.plans import heroes as h
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -128,3 +128,16 @@ def test_betweenness(spark, data_root, folder):
     drawn = h.hero_betweenness_approx(spark, data_dir, max_sources=starts).collect()
     error = 0.13 * (1 / starts - 1 / len(nodes)) ** 0.5  # 0.13: how much one start differs from another
     assert max(abs(r["betweenness"] - want[r["hero_id"]]) for r in drawn) < 4 * error
+
+
+def test_paths_cross_blocks_of_nodes_and_searches(spark):
+    rng = random.Random(5)
+    edges = {(a, b) for a, b in ((rng.randrange(40), rng.randrange(40)) for _ in range(250)) if a != b}
+    nodes = {x for edge in edges for x in edge}
+    table = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
+    starts = spark.createDataFrame([(n,) for n in nodes], "node bigint")
+    got = {r["node"]: r["dependency"] for r in path_dependencies(table, starts, block_nodes=17, width=25).collect()}
+    scale = (len(nodes) - 1) * (len(nodes) - 2)
+    for node, want in betweenness(nodes, edges).items():
+        assert abs(got.get(node, 0) - want * scale) < 1e-9 * scale
+    assert path_dependencies(table, starts.limit(0)).count() == 0
