also_bought_items: count pairs of items where they meet

Symptom: also_bought_items spilled to disk, as few tasks held very many pairs of items, and every pair was shuffled.
Evidence: on 603,000 purchase lines 75 million pair rows were shuffled (504 MB) and 868 MB spilled; one task held up to 721 MB.
Fix: co_rating_pairs deals items to blocks, and each two blocks meet in a task of their own, where pairs are counted and each item's best picked; the number of tasks follows the number of pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3489 -> 2127 s, shuffle 5.07 -> 1.52 GB, spill 2.75 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 138 -> 13 s, peak JVM execution memory of a task 2567 -> 805 MB; at 6 GB of input CPU 19326 -> 11388 s, shuffle 39.17 -> 15.62 GB, spill 59.53 -> 9.82 GB, read 0.35 -> 0.35 GB, longest task 822 -> 78 s, peak JVM execution memory of a task 3322 -> 3423 MB; with hot keys, at 1 GB of input CPU 2304 -> 1980 s, shuffle 5.07 -> 1.52 GB, spill 2.75 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 84 -> 11 s, peak JVM execution memory of a task 2567 -> 805 MB.

@@ -129,16 +129,17 @@ def purchase_repeat_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
 def also_bought_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k items most often bought by the customers of each item.
 
-    A customer with very many items is paired block by block, so no task
-    forms all pairs of one customer.
+    Pairs are counted, and each item's best picked, in the task that forms
+    them, so pairs are never shuffled and a customer with very many items is
+    spread over many tasks.
     """
     checkpoint_dir(spark)
     buys = (purchases_of(spark, data_dir).filter("amount > 0").select("customer_id", "item_id", F.lit(1).alias("one"))
             .distinct().checkpoint())
     customers = buys.agg(F.count_distinct("customer_id")).first()[0]
     buyers = buys.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
-    together = co_rating_pairs(buys, "customer_id", "item_id", "one", "item_id").groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("buyers_both"))
+    together = (co_rating_pairs(buys, "customer_id", "item_id", "one", "item_id").groupBy("cell", "item_a", "item_b")
+                .agg(F.count(F.lit(1)).alias("buyers_both")).drop("cell"))
     best = top_k_per_group(both_sides(together, "item_a", "item_b"), ["item"], k,
                            [F.desc("buyers_both"), F.asc("neighbor")])
     share = F.col("buyers_both") / F.col("buyers")

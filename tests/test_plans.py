@@ -59,6 +59,11 @@ def test_pairs_use_a_shuffled_merge_join(spark, sf_small):
     assert "hashpartitioning(item_a" not in plan and "BroadcastHashJoin" not in plan
 
 
+def test_items_bought_together_are_counted_where_they_meet(spark, sf_small):
+    plan = plan_of(purchases.also_bought_items(spark, sf_small))
+    assert "item_a" in plan and not any("item_a" in line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
 def test_user_activity_counts_movies_and_days_apart(spark, sf_small):
     # Two distinct counts in one pass would expand each line in its task.
     assert "Expand" not in plan_of(ratings.user_activity(spark, sf_small))
