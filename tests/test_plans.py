@@ -64,6 +64,17 @@ def test_items_bought_together_are_counted_where_they_meet(spark, sf_small):
     assert "item_a" in plan and not any("item_a" in line for line in plan.splitlines() if "hashpartitioning" in line)
 
 
+def test_similar_movies_shuffles_ratings_once(spark, sf_small):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = plan_of(similarity.similar_movies(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    by_user = [line for line in plan.splitlines() if "hashpartitioning(user_id" in line]
+    assert by_user and all("_lb" in line for line in by_user)  # at once by user and block
+
+
 def test_user_activity_counts_movies_and_days_apart(spark, sf_small):
     # Two distinct counts in one pass would expand each line in its task.
     assert "Expand" not in plan_of(ratings.user_activity(spark, sf_small))
